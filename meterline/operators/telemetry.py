@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_CONSUMER = Window.partitionBy("consumer")
+
+
+def _by_consumer() -> Window:
+    return Window.partitionBy("consumer")
 
 
 def distinct_batches(telemetry: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def backlog(telemetry: DataFrame, limit: int = 3) -> DataFrame:
                      F.lit(1).alias("delta")),
             F.struct(F.col("completed_ms").alias("at"), F.lit(0).alias("order"),
                      F.lit(-1).alias("delta")))).alias("_e"))
-    running = BY_CONSUMER.orderBy("_e.at", "_e.order", "batch_id").rowsBetween(
+    running = _by_consumer().orderBy("_e.at", "_e.order", "batch_id").rowsBetween(
         Window.unboundedPreceding, 0)
     depth = events.withColumn("depth", F.sum("_e.delta").over(running))
     per_batch = depth.groupBy("consumer", "batch_id", "completed_ms").agg(
@@ -66,7 +69,7 @@ def rate_advice(telemetry: DataFrame, kp: float = 1.0, ki: float = 0.0,
     the depth at completion is within ``limit``.
     """
     rows = distinct_batches(telemetry)
-    order = BY_CONSUMER.orderBy("batch_id")
+    order = _by_consumer().orderBy("batch_id")
     fixed = F.col("poll_size").cast("double") / F.lit(float(fill_freq_ms)) * 1000.0
     batch_ms = F.col("batch_interval_ms").cast("double")
     proc = F.col("processing_delay_ms").cast("double")
@@ -129,7 +132,7 @@ def throttle_spans(backlog_rows: DataFrame, telemetry: DataFrame) -> DataFrame:
     submitted = distinct_batches(telemetry).select(
         "consumer", "batch_id", "submitted_ms")
     rows = backlog_rows.join(submitted, ["consumer", "batch_id"])
-    order = BY_CONSUMER.orderBy("batch_id")
+    order = _by_consumer().orderBy("batch_id")
     runs = (rows.withColumn("_all", F.row_number().over(order))
             .withColumn("_same", F.row_number().over(
                 Window.partitionBy("consumer", "throttled").orderBy("batch_id")))
@@ -148,7 +151,7 @@ def batch_gaps(telemetry: DataFrame) -> DataFrame:
     counts = telemetry.groupBy("consumer", "batch_id").agg(
         F.count(F.lit(1)).alias("rows"))
     prev = counts.withColumn("_prev", F.lag("batch_id").over(
-        BY_CONSUMER.orderBy("batch_id")))
+        _by_consumer().orderBy("batch_id")))
     missing = (prev.filter(F.col("batch_id") - F.col("_prev") > 1)
                .select("consumer", F.lit("missing").alias("kind"),
                        (F.col("_prev") + 1).alias("first_batch_id"),
