@@ -246,7 +246,13 @@ def batch_bills(parsed: DataFrame, sep: str = KEY_SEPARATOR,
     ``room_id`` holds the whole usage key; ``insert_time`` is the end of the
     batch, the same for every row of a batch, so reruns give equal rows.
     """
-    totals = usage_totals(parsed, "batch_id", "usage_key")
+    return bills_from_totals(usage_totals(parsed, "batch_id", "usage_key"),
+                             sep, batch_ms)
+
+
+def bills_from_totals(totals: DataFrame, sep: str = KEY_SEPARATOR,
+                      batch_ms: int = 300_000) -> DataFrame:
+    """Shape per-(batch_id, usage_key) totals as bill rows."""
     return totals.select(
         "batch_id",
         key_app("usage_key", sep).alias("app_id"),
