@@ -135,7 +135,7 @@ def bill_consistency(parsed: DataFrame) -> DataFrame:
     """
     both = parsed.groupingSets(
         [["batch_id", "usage_key"], ["usage_key"]], "batch_id", "usage_key"
-    ).agg(F.grouping_id().alias("_level"),
+    ).agg(F.grouping("batch_id").alias("_level"),
           F.count(F.lit(1)).alias("count"), F.max("event_ms").alias("end_time"),
           F.min("event_ms").alias("start_time"),
           F.sum(F.col("video").cast("bigint")).alias("video_count"),
