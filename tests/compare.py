@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference rows, ignoring row order."""
+"""Comparison of Spark results with expected rows, ignoring row order."""
 
 from __future__ import annotations
 

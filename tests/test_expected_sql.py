@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB on the same tables."""
+"""Queries against SQL of their expected results, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from meterline.plans import billing, bills, offsets, records, replay, telemetry
-from meterline.plans.sql import reference_sql
+from meterline.plans.sql import expected_sql
 from tests.compare import assert_same_rows
 
 PLANS = (billing, bills, offsets, records, replay, telemetry)
@@ -34,9 +34,9 @@ def _duck(data_dir, sql):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_query_matches_reference_sql(spark, request, folder, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_query_matches_expected_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     got = _query(name)(spark, data_dir)
-    want = _duck(data_dir, reference_sql()[name])
+    want = _duck(data_dir, expected_sql()[name])
     assert_same_rows(got.collect(), want, f"{name} on {folder}")

@@ -10,7 +10,7 @@ import pytest
 
 from meterline.operators import records as R
 from meterline.plans.common import usage_log
-from meterline.plans.sql import reference_sql
+from meterline.plans.sql import expected_sql
 from tests.compare import assert_same_rows
 
 
@@ -19,7 +19,7 @@ def _duck(data_dir, name):
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW usage_log AS SELECT * FROM "
                 f"read_parquet('{data_dir}/usage_log.parquet')")
-    return con.execute(reference_sql()[name]).fetchall()
+    return con.execute(expected_sql()[name]).fetchall()
 
 
 @pytest.mark.parametrize("block_size", [7, 64, 1 << 20])
