@@ -31,18 +31,20 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
 def producer_retries(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Records that repeat the record at the next lower offset present.
 
-    A retry has a non-null value and key, value and headers byte-for-byte
-    equal to its predecessor's (nulls equal).  ``original_offset`` is the
-    first record of the unbroken chain of equal records.
+    A retry has a non-null value and key, value and headers equal to its
+    predecessor's (nulls equal).  Records are compared by a SHA-256 digest
+    of their key, value and headers, so the walk shuffles 32 bytes per
+    record instead of its payload.  ``original_offset`` is the first record
+    of the unbroken chain of equal records.
     """
-    recs = distinct_records(
-        log.select(*PART, "offset", "key", "value", "headers"), block_size)
-    content = F.struct("key", "value", "headers")
-    with_prev = previous_record(recs, content, "_prev")
+    content = F.to_json(F.struct("key", "value", "headers"))
+    digests = log.select(*PART, "offset", F.col("value").isNotNull().alias("_has"),
+                         F.unhex(F.sha2(content, 256)).alias("_sig"))
+    recs = distinct_records(digests, block_size)
+    with_prev = previous_record(recs, F.col("_sig"), "_prev")
     flagged = with_prev.withColumn(
-        "_retry", F.col("value").isNotNull()
-        & F.col("_prev").isNotNull()
-        & content.eqNullSafe(F.col("_prev")))
+        "_retry", F.col("_has") & F.col("_prev").isNotNull()
+        & (F.col("_sig") == F.col("_prev")))
     chained = chain_start(flagged, ~F.col("_retry"), "original_offset")
     return chained.filter("_retry").select(*PART, "offset", "original_offset")
 

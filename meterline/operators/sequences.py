@@ -21,11 +21,14 @@ PART = ("topic", "partition")
 
 
 def with_block(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Add ``_block`` = floor(offset / block_size)."""
+    """Add ``_block`` = floor(offset / block_size) and ``_bk``, the block's
+    key as one never-null struct (joins on it add no null filters, so the
+    branches of a walk share one shuffle of the records)."""
     off = F.col("offset")
-    return df.withColumn(
-        "_block", ((off - F.pmod(off, F.lit(block_size))) / block_size)
-        .cast("bigint"))
+    block = ((off - F.pmod(off, F.lit(block_size))) / block_size).cast("bigint")
+    return df.withColumn("_block", block).withColumn(
+        "_bk", F.struct(F.col("topic").alias("t"), F.col("partition").alias("p"),
+                        F.col("_block").alias("b")))
 
 
 def distinct_records(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -59,12 +62,11 @@ def previous_record(df: DataFrame, value: Column, name: str) -> DataFrame:
     rows = df.withColumn("_v", value)
     lagged = rows.withColumn("_lag_v", F.lag("_v").over(_in_block())) \
         .withColumn("_has_prev", F.lag("offset").over(_in_block()).isNotNull())
-    last = rows.groupBy(*PART, "_block").agg(
+    last = rows.groupBy(*PART, "_block", "_bk").agg(
         F.max_by("_v", "offset").alias("_last"))
     carry = last.select(
-        *PART, "_block",
-        F.lag("_last").over(_blocks_in_order()).alias("_carry"))
-    joined = lagged.join(carry, [*PART, "_block"], "left")
+        "_bk", F.lag("_last").over(_blocks_in_order()).alias("_carry"))
+    joined = lagged.join(carry, "_bk", "left")
     return joined.withColumn(
         name, F.when(F.col("_has_prev"), F.col("_lag_v"))
         .otherwise(F.col("_carry"))
@@ -74,12 +76,12 @@ def previous_record(df: DataFrame, value: Column, name: str) -> DataFrame:
 def offset_rank(df: DataFrame, name: str = "rank") -> DataFrame:
     """Add ``name`` = number of distinct offsets below this one (from 0)."""
     within = df.withColumn("_r", F.row_number().over(_in_block()) - 1)
-    sizes = df.groupBy(*PART, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = df.groupBy(*PART, "_block", "_bk").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
-        *PART, "_block",
+        "_bk",
         F.coalesce(F.sum("_n").over(_blocks_in_order().rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
-    return (within.join(before, [*PART, "_block"], "left")
+    return (within.join(before, "_bk", "left")
             .withColumn(name, (F.col("_base") + F.col("_r")).cast("bigint"))
             .drop("_r", "_base"))
 
@@ -90,11 +92,11 @@ def chain_start(df: DataFrame, starts: Column, name: str) -> DataFrame:
     marked = df.withColumn("_s", F.when(starts, F.col("offset")))
     upto = _in_block().rowsBetween(Window.unboundedPreceding, 0)
     within = marked.withColumn("_in", F.last("_s", ignorenulls=True).over(upto))
-    last = marked.groupBy(*PART, "_block").agg(F.max("_s").alias("_blk"))
+    last = marked.groupBy(*PART, "_block", "_bk").agg(F.max("_s").alias("_blk"))
     carry = last.select(
-        *PART, "_block",
+        "_bk",
         F.last("_blk", ignorenulls=True).over(_blocks_in_order().rowsBetween(
             Window.unboundedPreceding, -1)).alias("_carry"))
-    return (within.join(carry, [*PART, "_block"], "left")
+    return (within.join(carry, "_bk", "left")
             .withColumn(name, F.coalesce("_in", "_carry"))
             .drop("_s", "_in", "_carry"))
