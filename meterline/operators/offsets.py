@@ -8,7 +8,9 @@ consumer and partition at once, as joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ("consumer", "topic", "partition")
@@ -150,19 +152,23 @@ def ingest_starts(ledger: DataFrame, bounds: DataFrame,
         *KEYS, F.col("clamped_offset").alias("start_offset"))
 
 
-def deliver(log: DataFrame, starts: DataFrame, consumer: str) -> DataFrame:
+def deliver(log: DataFrame, starts: DataFrame, consumer: str,
+            handler: Callable[[Column], Column] | None = None) -> DataFrame:
     """Records one consumer receives on resuming: at or after the start of
     their partition (from the first record where no start is known), not
-    tombstones, one row per (topic, partition, offset)."""
+    tombstones, one row per (topic, partition, offset).  ``payload`` is the
+    message handler applied to the value (identity by default)."""
     own = starts.filter(F.col("consumer") == consumer).select(
         *PART, "start_offset")
     kept = (log.filter(F.col("value").isNotNull())
             .join(own, list(PART), "left")
             .filter(F.col("start_offset").isNull()
                     | (F.col("offset") >= F.col("start_offset"))))
+    handle = handler or (lambda value: value)
     return (kept.dropDuplicates([*PART, "offset"])
             .select(F.lit(consumer).alias("consumer"), *PART, "offset", "key",
-                    F.col("value").alias("payload"), "timestamp", "headers"))
+                    handle(F.col("value")).alias("payload"), "timestamp",
+                    "headers"))
 
 
 def delivered_offsets(delivered: DataFrame) -> DataFrame:

@@ -69,24 +69,37 @@ def receiver_ingest_job(spark: SparkSession, data_dir: str,
                         target: str | None = None) -> DataFrame:
     """Resume a consumer from its ledger and deliver what it has not read.
 
-    Starts are the clamped resume positions; tombstones are dropped and the
-    identity handler leaves payloads unchanged.  After the records are
-    written, the greatest delivered offset of each partition is committed
-    to the job's ledger.
+    Starts are the clamped resume positions from the stored ledger plus the
+    commits this job made in ``target`` before, so a job stopped after a run
+    resumes where it committed.  Tombstones are dropped and the identity
+    handler leaves payloads unchanged.  After the records are written, the
+    greatest delivered offset of each partition is committed to the job's
+    ledger.  Returns the records delivered by this run.
     """
-    target = target or run_dir(spark, "ingest", data_dir)
-    starts = O.ingest_starts(_ledger(spark, data_dir), _bounds(spark, data_dir),
-                             from_start)
+    target = target or run_dir(spark, "ingest")
+    own = f"{target}/ledger"
+    ledger = _ledger(spark, data_dir)
+    if _exists(spark, own):
+        ledger = ledger.unionByName(T.read_ledger(spark, own))
+    starts = O.ingest_starts(ledger, _bounds(spark, data_dir), from_start)
     delivered = O.deliver(usage_log(spark, data_dir), starts, consumer)
-    T.replace_table(delivered, f"{target}/records")
-    out = spark.read.parquet(f"{target}/records")
+    run = T.next_run_id(spark, own)
+    T.replace_table(delivered, f"{target}/records/run={run}")
+    out = spark.read.parquet(f"{target}/records/run={run}")
     commits = (O.delivered_offsets(out)
-               .withColumn("batch_id", F.lit(0).cast("bigint"))
+               .withColumn("batch_id", F.lit(run).cast("bigint"))
                .withColumn("committed_at", F.current_timestamp()))
-    T.write_ledger(commits, f"{target}/ledger")
+    T.write_ledger(commits, own)
     return out
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
 def per_consumer_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each consumer would receive on resuming, per topic."""
     return O.delivery_totals(usage_log(spark, data_dir), _ledger(spark, data_dir),

@@ -63,3 +63,12 @@ def replace_table(df: DataFrame, path: str) -> None:
 def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def next_run_id(spark: SparkSession, ledger_path: str) -> int:
+    """One more than the greatest batch id committed to a ledger (0 if none)."""
+    try:
+        last = read_ledger(spark, ledger_path).agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return 0
+    return 0 if last is None else int(last) + 1

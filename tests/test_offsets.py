@@ -87,3 +87,13 @@ def test_ledger_merge_last_write_wins(tables):
     merged = {r.partition: (r.processed_offset, r.commits)
               for r in O.ledger_merge(ledger).collect()}
     assert merged[0] == (49, 2)
+
+
+def test_ingest_resumes_from_its_own_commits(spark, sf0001, scratch):
+    from meterline.plans import offsets as plans
+    first = plans.receiver_ingest_job(spark, sf0001, target=scratch)
+    assert first.count() > 0
+    again = plans.receiver_ingest_job(spark, sf0001, target=scratch)
+    # Only partitions without bounds, or whose stale end lies below the
+    # commit, are read again.
+    assert again.count() < first.count()
