@@ -261,3 +261,30 @@ def bills_from_totals(totals: DataFrame, sep: str = KEY_SEPARATOR,
         "count", "end_time", "start_time", "video_count", "audio_count",
         F.timestamp_millis((F.col("batch_id") + 1) * batch_ms)
         .alias("insert_time"))
+
+
+def rejected_samples(annotated: DataFrame, per_reason: int = 5,
+                     salt_buckets: int = 64) -> DataFrame:
+    """Up to ``per_reason`` rejected records per arrival batch and reason.
+
+    The sample is the records with the least (topic, partition, offset), so
+    it is repeatable.  A batch may hold a great many rejects of one reason,
+    so the pick runs in two exact rounds: first within hash buckets of the
+    offset, then among the few survivors per (batch, reason).
+    """
+    from pyspark.sql import Window
+
+    rejected = annotated.filter(F.col("outcome") != "billed").select(
+        "batch_id", "outcome", "topic", "partition", "offset",
+        decode_text("value").alias("text"))
+    order = [F.col("topic"), F.col("partition"), F.col("offset")]
+    bucket = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(salt_buckets))
+    local = (rejected.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(
+                 Window.partitionBy("batch_id", "outcome", "_b").orderBy(*order)))
+             .filter(F.col("_r") <= per_reason))
+    ranked = local.withColumn("sample", F.row_number().over(
+        Window.partitionBy("batch_id", "outcome").orderBy(*order)))
+    return ranked.filter(F.col("sample") <= per_reason).select(
+        "batch_id", "outcome", F.col("sample").cast("int"), "topic",
+        "partition", "offset", "text")

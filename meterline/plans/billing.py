@@ -167,3 +167,11 @@ def room_record_counts(spark: SparkSession, data_dir: str,
     target = target or run_dir(spark, "room-counts")
     T.append_pairs(P.room_counts(_parsed(spark, data_dir)), target)
     return spark.read.parquet(target).select("batch_id", "room_id", "count")
+
+
+def rejected_record_samples(spark: SparkSession, data_dir: str,
+                            per_reason: int = 5) -> DataFrame:
+    """A few rejected records, as text, per arrival batch and reason, for
+    triaging producers that send bad usage."""
+    return U.rejected_samples(U.annotate_usage(usage_log(spark, data_dir,
+                                                         parse=True)), per_reason)

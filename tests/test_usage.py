@@ -186,3 +186,21 @@ def test_one_parse_and_one_shuffle(spark, sf001):
 def test_arrival_batches(spark):
     ts = dt.datetime(2026, 3, 2, 0, 4, 59, 999999)
     assert batch_of(ts) == arrival_ms(ts) // 300_000
+
+
+def test_rejected_samples(spark, odd):
+    oracle = _oracle_rows(f"{odd}/usage_log.parquet")
+    groups = {}
+    for r, o, _ in oracle:
+        if o != "billed":
+            groups.setdefault((batch_of(r["timestamp"]), o), []).append(r)
+    want = []
+    for (b, o), rows in groups.items():
+        rows.sort(key=lambda r: (r["topic"], r["partition"], r["offset"]))
+        for i, r in enumerate(rows[:2]):
+            text = None if r["value"] is None else bytes(r["value"]).decode(
+                "utf-8", errors="replace")
+            want.append((b, o, i + 1, r["topic"], r["partition"], r["offset"], text))
+    got = U.rejected_samples(U.annotate_usage(usage_log(spark, odd)), 2,
+                             salt_buckets=3)
+    assert_same_rows(got.collect(), want, "samples")
