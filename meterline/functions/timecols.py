@@ -23,3 +23,26 @@ def batch_end_ts(batch_id: Column | str, width_ms: int = BATCH_MS) -> Column:
     """The timestamp at which a batch ends: (batch_id + 1) * width."""
     c = F.col(batch_id) if isinstance(batch_id, str) else batch_id
     return F.timestamp_millis((c + 1) * F.lit(width_ms))
+
+
+DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
+
+
+def utc_day_of_millis(ms: Column | str) -> Column:
+    """The UTC calendar date of epoch milliseconds, whatever the session
+    time zone."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_from_unix_date(((c - F.pmod(c, F.lit(DAY_MS))) / DAY_MS)
+                                 .cast("int"))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return utc_day_of_millis(epoch_millis(ts))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour."""
+    ms = epoch_millis(ts)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR_MS)))

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.timecols import utc_day
+
 BILL_IDENTITY = ("app_id", "room_id", "profile", "count", "end_time",
                  "start_time", "video_count", "audio_count")
 """Columns that make two stored rows the same bill."""
@@ -35,7 +37,7 @@ def lookup_bills(history: DataFrame, ids: Iterable[int]) -> DataFrame:
 def daily_stored_totals(deduped: DataFrame) -> DataFrame:
     """Per UTC day of insertion and app: bills, records, counter sums and
     how many bills had been stored more than once."""
-    return deduped.groupBy(F.to_date("insert_time").alias("day"), "app_id").agg(
+    return deduped.groupBy(utc_day("insert_time").alias("day"), "app_id").agg(
         F.count(F.lit(1)).alias("bills"), F.sum("count").alias("records"),
         F.sum("video_count").alias("video_total"),
         F.sum("audio_count").alias("audio_total"),

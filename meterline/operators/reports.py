@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import KEY_SEPARATOR, key_app, key_profile
+from meterline.functions.timecols import utc_day_of_millis, utc_hour
 from meterline.operators.usage import usage_totals
 
 LATENESS_BANDS = (("early", 0), ("on_time", 60_000), ("late", 3_600_000),
@@ -64,7 +65,7 @@ def bill_totals(bills: DataFrame, *group: str) -> DataFrame:
 def daily_usage(bills: DataFrame) -> DataFrame:
     """Per UTC day of the batch start, app and profile: bills, distinct
     usage keys, records and counter sums."""
-    day = F.to_date(F.timestamp_millis(F.col("batch_id") * 300_000))
+    day = utc_day_of_millis(F.col("batch_id") * 300_000)
     per_key = bills.groupBy(day.alias("day"), "app_id", "profile", "room_id").agg(
         F.count(F.lit(1)).alias("b"), F.sum("count").alias("r"),
         F.sum("video_count").alias("v"), F.sum("audio_count").alias("a"))
@@ -102,7 +103,7 @@ def hourly_audience(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     For small audiences the sketch keeps the values themselves and the
     estimate is exact.
     """
-    hour = F.date_trunc("hour", F.col("timestamp"))
+    hour = utc_hour("timestamp")
     return parsed.groupBy(hour.alias("hour"), "app_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.timecols import utc_day
 from meterline.operators import metrics as M
 from meterline.operators import records as R
 from meterline.operators import reports as P
@@ -93,8 +94,8 @@ def write_bill_table(spark: SparkSession, data_dir: str,
     try:
         T.write_bills(bills, target)
         T.write_bills(bills, target)
-        first_day = bills.agg(F.min(F.to_date("insert_time"))).first()[0]
-        T.write_bills(bills.filter(F.to_date("insert_time") == F.lit(first_day)),
+        first_day = bills.agg(F.min(utc_day("insert_time"))).first()[0]
+        T.write_bills(bills.filter(utc_day("insert_time") == F.lit(first_day)),
                       target)
     finally:
         bills.unpersist()

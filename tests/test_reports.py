@@ -170,3 +170,19 @@ def test_replay_billing_matches_oracle(spark, odd):
     acc = _totals(served, lambda r: (r["request_id"], r["usage_key"]))
     want = [(q, k, k.split("|")[0], k.split("|")[-1], *v) for (q, k), v in acc.items()]
     assert_same_rows(replay.replay_billing(spark, odd).collect(), want, "replay")
+
+
+def test_days_and_hours_do_not_follow_the_session_zone(spark, odd):
+    from meterline.plans import bills as bill_plans
+    utc = bill_plans.stored_bill_daily_totals(spark, odd).collect()
+    hours = billing.approx_distinct_users_per_app(spark, odd).select(
+        F.unix_millis("hour")).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = bill_plans.stored_bill_daily_totals(spark, odd).collect()
+        shifted_hours = billing.approx_distinct_users_per_app(spark, odd).select(
+            F.unix_millis("hour")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(shifted, utc, "days")
+    assert_same_rows(shifted_hours, hours, "hours")
