@@ -204,3 +204,24 @@ def test_rejected_samples(spark, odd):
     got = U.rejected_samples(U.annotate_usage(usage_log(spark, odd)), 2,
                              salt_buckets=3)
     assert_same_rows(got.collect(), want, "samples")
+
+
+def test_pipeline_stages_agree_with_outcomes(spark, odd):
+    from meterline.plans import stages
+    oracle = _oracle_rows(f"{odd}/usage_log.parquet")
+    def count(keep):
+        return sum(1 for _, o, _ in oracle if o in keep)
+    assert stages.filter_valid_json(spark, odd).count() == count(
+        {"no_tag", "not_billable", "bad_counter", "bad_ts", "billed"})
+    assert stages.filter_billable(spark, odd).count() == count(
+        {"bad_counter", "bad_ts", "billed"})
+    marker = sum(1 for r, _, _ in oracle if r["value"] is not None and "mstag" in
+                 bytes(r["value"]).decode("utf-8", errors="replace"))
+    assert stages.filter_marker(spark, odd).count() == marker
+    ints = stages.fn_json_int(spark, odd)
+    assert ints.filter("valid and value is null and json != 'null'").count() == 0
+    ts = stages.fn_event_millis(spark, odd)
+    assert ts.filter("ts is null and event_ms != 111").count() == 0
+    assert_same_rows(stages.agg_usage(spark, odd).collect(),
+                     U.batch_bills(U.parse_usage_records(usage_log(spark, odd)))
+                     .collect(), "agg")
