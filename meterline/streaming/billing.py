@@ -69,8 +69,9 @@ class BillingWriter:
     """The per-micro-batch body of the streaming billing job.
 
     ``target`` receives ``bills``, ``metrics`` and ``ledger`` tables plus
-    the job's own ``staging``, ``ledger_staging``, ``progress`` and
-    ``pending`` tables.  ``after_bills`` is called with the micro-batch id
+    the job's own ``staging`` (partial totals and greatest offsets per
+    micro-batch) and ``pending`` (batches still open, and the greatest
+    arrival time seen) tables.  ``after_bills`` is called with the micro-batch id
     once its bills are stored and before its ledger commit.
     """
 
@@ -89,62 +90,74 @@ class BillingWriter:
         spark = df.sparkSession
         df = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._stage(df, epoch_id)
+            seen_now, touched = self._stage(df, epoch_id)
         finally:
             df.unpersist()
-        touched = {r[0] for r in spark.read.parquet(self.path("staging"))
-                   .filter(F.col("epoch") == epoch_id)
-                   .select("batch_id").distinct().collect()}
-        touched |= {r[0] for r in spark.read.parquet(self.path("ledger_staging"))
-                    .filter(F.col("epoch") == epoch_id)
-                    .select("batch_id").distinct().collect()}
-        open_batches = touched | self._pending(spark, epoch_id - 1)
-        seen = spark.read.parquet(self.path("progress")).filter(
-            F.col("epoch") <= epoch_id).agg(F.max("max_arrival_ms")).first()[0]
+        pending, seen_before = self._pending(spark, epoch_id - 1)
+        seen = max([s for s in (seen_now, seen_before) if s is not None],
+                   default=None)
+        open_batches = touched | pending
         done = {b for b in open_batches
                 if seen is not None
                 and (b + 1) * BATCH_MS + self.allowance_ms <= seen}
         self._bill(spark, done, epoch_id)
-        self._save_pending(spark, open_batches - done, epoch_id)
+        self._save_pending(spark, open_batches - done, seen, epoch_id)
 
-    def _stage(self, df: DataFrame, epoch_id: int) -> None:
+    def _stage(self, df: DataFrame, epoch_id: int) -> tuple[int | None, set[int]]:
+        """Stage this micro-batch's partial totals and greatest offsets in
+        one write; return its greatest arrival time and its batch ids."""
         epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
         parsed = U.parse_usage_records(df)
-        partial = U.usage_totals(parsed, "batch_id", "usage_key")
-        T.overwrite_partitions(partial.select("*", epoch), self.path("staging"),
-                               "epoch")
+        partial = U.usage_totals(parsed, "batch_id", "usage_key").select(
+            F.lit("usage").alias("kind"), "batch_id", "usage_key", "count",
+            "end_time", "start_time", "video_count", "audio_count",
+            F.lit(None).cast("string").alias("topic"),
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("bigint").alias("processed_offset"))
         offsets = (df.groupBy(batch_id_of("timestamp").alias("batch_id"),
                               "topic", "partition")
-                   .agg(F.max("offset").alias("processed_offset")))
-        T.overwrite_partitions(offsets.select("*", epoch),
-                               self.path("ledger_staging"), "epoch")
-        progress = df.agg(F.max(epoch_millis("timestamp")).alias("max_arrival_ms"))
-        T.overwrite_partitions(progress.select("*", epoch), self.path("progress"),
-                               "epoch")
-
-    def _pending(self, spark: SparkSession, epoch_id: int) -> set[int]:
+                   .agg(F.max("offset").alias("processed_offset"))
+                   .select(F.lit("offset").alias("kind"), "batch_id",
+                           F.lit(None).cast("string").alias("usage_key"),
+                           *[F.lit(None).cast("bigint").alias(c) for c in
+                             ("count", "end_time", "start_time", "video_count",
+                              "audio_count")],
+                           "topic", "partition", "processed_offset"))
+        T.overwrite_partitions(partial.unionByName(offsets).select("*", epoch),
+                               self.path("staging"), "epoch")
+        row = df.agg(F.max(epoch_millis("timestamp")).alias("seen"),
+                     F.collect_set(batch_id_of("timestamp")).alias("batches")
+                     ).first()
+        return row.seen, set(row.batches or [])
+
+    def _pending(self, spark: SparkSession,
+                 epoch_id: int) -> tuple[set[int], int | None]:
+        """Batches left open after ``epoch_id`` and the arrival time seen."""
         if epoch_id < 0:
-            return set()
+            return set(), None
         try:
             rows = spark.read.parquet(self.path("pending")).filter(
                 F.col("epoch") == epoch_id).collect()
         except Exception:
-            return set()
-        return {r.batch_id for r in rows if r.batch_id is not None}
+            return set(), None
+        seen = max([r.seen for r in rows if r.seen is not None], default=None)
+        return {r.batch_id for r in rows if r.batch_id is not None}, seen
 
     def _save_pending(self, spark: SparkSession, batches: set[int],
-                      epoch_id: int) -> None:
-        rows = [(int(b), int(epoch_id)) for b in sorted(batches)] or \
-            [(None, int(epoch_id))]
-        table = spark.createDataFrame(rows, "batch_id bigint, epoch bigint")
+                      seen: int | None, epoch_id: int) -> None:
+        rows = [(int(b), seen, int(epoch_id)) for b in sorted(batches)] or \
+            [(None, seen, int(epoch_id))]
+        table = spark.createDataFrame(rows,
+                                      "batch_id bigint, seen bigint, epoch bigint")
         T.overwrite_partitions(table, self.path("pending"), "epoch")
 
     def _bill(self, spark: SparkSession, batches: set[int], epoch_id: int) -> None:
         if not batches:
             return
         wanted = sorted(int(b) for b in batches)
-        partials = spark.read.parquet(self.path("staging")).filter(
+        staged = spark.read.parquet(self.path("staging")).filter(
             F.col("batch_id").isin(wanted))
+        partials = staged.filter(F.col("kind") == "usage")
         totals = partials.groupBy("batch_id", "usage_key").agg(
             F.sum("count").alias("count"), F.max("end_time").alias("end_time"),
             F.min("start_time").alias("start_time"),
@@ -159,8 +172,7 @@ class BillingWriter:
                        self.path("metrics"))
         if self.after_bills is not None:
             self.after_bills(epoch_id)
-        commits = (spark.read.parquet(self.path("ledger_staging"))
-                   .filter(F.col("batch_id").isin(wanted))
+        commits = (staged.filter(F.col("kind") == "offset")
                    .groupBy(F.col("batch_id").cast("bigint").alias("batch_id"),
                             "topic", "partition")
                    .agg(F.max("processed_offset").alias("processed_offset"))
@@ -177,7 +189,7 @@ class BillingWriter:
         except Exception:
             return
         if last is not None:
-            self._bill(spark, self._pending(spark, last), last)
+            self._bill(spark, self._pending(spark, last)[0], last)
 
 
 def run_billing_stream(spark: SparkSession, stream: DataFrame, target: str,
