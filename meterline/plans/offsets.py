@@ -94,10 +94,11 @@ def receiver_ingest_job(spark: SparkSession, data_dir: str,
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def per_consumer_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder") from exc
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

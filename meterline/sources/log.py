@@ -18,10 +18,12 @@ def spread(df: DataFrame) -> DataFrame:
     small table stored as one row group would otherwise be parsed by a
     single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_usage_log(spark: SparkSession, path: str) -> DataFrame:
