@@ -59,8 +59,10 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SPACE = " \t\n\r"
 
 
-def _count_char(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+def _occurs_once(text: Column, ch: str) -> Column:
+    """True when ``ch`` occurs exactly once in ``text``."""
+    first = F.instr(text, ch)
+    return (first > 0) & (F.call_function("locate", F.lit(ch), text, first + 1) == 0)
 
 
 def single_object_end(text: Column) -> Column:
@@ -72,7 +74,7 @@ def single_object_end(text: Column) -> Column:
     walked, and the nesting depth may return to zero only at the last one.
     """
     tail_ok = F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}"))
-    simple = (_count_char(text, "{") == 1) & (_count_char(text, "}") == 1)
+    simple = _occurs_once(text, "{") & _occurs_once(text, "}")
     brackets = F.regexp_replace(
         F.regexp_replace(text, _JSON_STRING, ""), r"[^\[\]{}]", "")
     chars = F.split(brackets, "")
