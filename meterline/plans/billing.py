@@ -57,9 +57,10 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
 
     Stores, under ``target``: ``bills`` (keyed by batch, a rerun replaces
     batches instead of adding to them), ``rejects`` (every rejected record
-    with its reason), ``metrics`` (one point per bill, as JSON payloads) and
-    ``ledger`` (the greatest offset per batch and partition), the ledger
-    last, once the bills are stored.  Returns the stored bills.
+    with its reason), ``metrics`` (one point per bill, delivered as JSON
+    payloads, at least once) and ``ledger`` (the greatest offset per batch
+    and partition of this run), the ledger last, once the bills are stored.
+    Returns the stored bills.
     """
     target = target or run_dir(spark, "billing", data_dir)
     log = usage_log(spark, data_dir, parse=True)
@@ -68,21 +69,25 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
         F.when(F.col("outcome") != "billed", F.col("value")).alias("value"),
         "usage_key", "video", "audio", "event_ms"
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    bills = U.batch_bills(annotated.filter(F.col("outcome") == "billed")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         T.replace_table(
             annotated.filter(F.col("outcome") != "billed").select(
                 "topic", "partition", "offset", "batch_id", "outcome", "value"),
             f"{target}/rejects")
-        bills = U.batch_bills(annotated.filter(F.col("outcome") == "billed"))
         T.write_bills(bills, f"{target}/bills")
+        store_payloads(M.push_payloads(M.metric_points(bills)), f"{target}/metrics")
+        commits = (annotated.groupBy("batch_id", "topic", "partition")
+                   .agg(F.max("offset").alias("processed_offset"))
+                   .select(F.lit(consumer).alias("consumer"), "topic", "partition",
+                           "processed_offset", "batch_id",
+                           F.current_timestamp().alias("committed_at")))
+        T.replace_table(commits, f"{target}/ledger")
     finally:
+        bills.unpersist()
         annotated.unpersist()
-    stored = T.read_bills(spark, f"{target}/bills")
-    store_payloads(M.push_payloads(M.metric_points(stored)), f"{target}/metrics")
-    commits = R.batch_max_offsets(log, consumer).withColumn(
-        "committed_at", F.current_timestamp())
-    T.write_ledger(commits, f"{target}/ledger")
-    return stored
+    return T.read_bills(spark, f"{target}/bills")
 
 
 def write_bill_table(spark: SparkSession, data_dir: str,
@@ -110,7 +115,7 @@ def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_push_payloads(spark: SparkSession, data_dir: str,
                          target: str | None = None) -> DataFrame:
     """Each batch's points as JSON array payloads, delivered to a folder."""
-    target = target or run_dir(spark, "metric-push", data_dir)
+    target = target or run_dir(spark, "metric-push")
     payloads = M.push_payloads(M.metric_points(_bills(spark, data_dir)))
     store_payloads(payloads, target)
     return spark.read.parquet(target).select(

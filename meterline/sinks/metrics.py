@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterline.sinks.tables import overwrite_partitions
 
 
 def deliver_payloads(payloads: DataFrame,
@@ -24,9 +23,9 @@ def deliver_payloads(payloads: DataFrame,
 
 
 def store_payloads(payloads: DataFrame, path: str) -> None:
-    """Deliver payloads into a folder table keyed by batch.
+    """Deliver payloads by appending them to a folder table.
 
-    Stands in for a push endpoint where none is reachable; a redelivered
-    batch replaces its payloads, so retries do not duplicate them.
+    Stands in for a push endpoint where none is reachable.  Like a push,
+    delivery is at-least-once: a rerun appends its payloads again.
     """
-    overwrite_partitions(payloads.select("payload", "batch_id"), path, "batch_id")
+    payloads.select("batch_id", "payload").write.mode("append").parquet(path)

@@ -36,7 +36,6 @@ def test_payloads_hold_every_point_once(spark, sf0001, scratch):
     points = M.metric_points(bills)
     payloads = M.push_payloads(points, max_points=7)
     store_payloads(payloads, f"{scratch}/metrics")
-    store_payloads(payloads, f"{scratch}/metrics")
     back = []
     for r in spark.read.parquet(f"{scratch}/metrics").collect():
         items = json.loads(r.payload)
@@ -46,6 +45,10 @@ def test_payloads_hold_every_point_once(spark, sf0001, scratch):
             back.append(tuple(p[k] for k in ("endpoint", "metric", "timestamp",
                                              "step", "value", "counterType", "tags")))
     assert_same_rows(back, points.collect(), "payload points")
+    store_payloads(payloads, f"{scratch}/metrics")
+    assert spark.read.parquet(f"{scratch}/metrics").count() == 2 * len(
+        {(r.batch_id, r.payload) for r in spark.read.parquet(
+            f"{scratch}/metrics").collect()})
 
 
 def test_bill_history_dedup_law(spark, odd):
