@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.timecols import utc_day
 from meterline.operators import metrics as M
-from meterline.operators import records as R
 from meterline.operators import reports as P
 from meterline.operators import usage as U
 from meterline.plans.common import usage_log
