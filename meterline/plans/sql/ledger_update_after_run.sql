@@ -8,7 +8,7 @@ u AS (
   SELECT consumer, topic, "partition", processed_offset, batch_id, committed_at FROM offset_ledger
   UNION ALL
   SELECT consumer, topic, "partition", processed_offset, batch_id,
-         CAST(make_timestamp(epoch_us(TIMESTAMPTZ '2026-03-06 00:00:00+00') + batch_id) AS TIMESTAMPTZ)
+         TIMESTAMPTZ '2026-03-06 00:00:00+00' + to_microseconds(batch_id)
   FROM n),
 r AS (SELECT *, row_number() OVER (PARTITION BY consumer, topic, "partition"
             ORDER BY committed_at DESC, processed_offset DESC, batch_id DESC) AS rn,
