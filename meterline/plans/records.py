@@ -88,12 +88,18 @@ def list_record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_line_dump(spark: SparkSession, data_dir: str,
                      target: str | None = None) -> DataFrame:
-    """Each received record as labelled lines, also written as text."""
+    """Each received record as labelled lines, written as text.
+
+    The lines are computed once into a table; the text output (one
+    tab-separated line per row) is written from that table, which is
+    returned.
+    """
     target = target or run_dir(spark, "record-lines", data_dir)
-    lines = R.record_lines(usage_log(spark, data_dir))
+    T.replace_table(R.record_lines(usage_log(spark, data_dir)), f"{target}/lines")
+    lines = spark.read.parquet(f"{target}/lines")
     (lines.select(F.concat_ws("\t", "topic", "partition", "offset", "line_no",
                               "kind", F.coalesce("text", F.lit(""))))
-     .write.mode("overwrite").text(target))
+     .write.mode("overwrite").text(f"{target}/text"))
     return lines
 
 
