@@ -77,6 +77,7 @@ def test_handler_errors_are_kept_apart(spark):
         calls.append(1)
         return "ctx"
 
+    # Made-up payloads for the test, one of them with a bad UTF-8 byte.
     rows = [(b'{"appId":"a1"}',), (b'{"appId":null}',), (b"not json",),
             (b"[1]",), (b'{"x":1}',), (b'{"appId":"a\xff"}',)]
     env = spark.createDataFrame(
