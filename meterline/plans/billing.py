@@ -61,7 +61,7 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
     and partition of this run), the ledger last, once the bills are stored.
     Returns the stored bills.
     """
-    target = target or run_dir(spark, "billing", data_dir)
+    target = target or run_dir(spark, "billing")
     log = usage_log(spark, data_dir, parse=True)
     annotated = U.annotate_usage(log).select(
         "topic", "partition", "offset", "batch_id", "outcome",
@@ -93,7 +93,7 @@ def write_bill_table(spark: SparkSession, data_dir: str,
                      target: str | None = None) -> DataFrame:
     """Write every batch's bills, then all again and the first day's a third
     time; the table ends with each bill once."""
-    target = target or run_dir(spark, "bill-table", data_dir)
+    target = target or run_dir(spark, "bill-table")
     bills = _bills(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         T.write_bills(bills, target)

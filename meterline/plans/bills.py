@@ -18,7 +18,7 @@ DEFAULT_LOOKUP_IDS = (1, 2, 3, 5, 8, 13, 21, 34, 55, 89)
 def bill_history_dedup(spark: SparkSession, data_dir: str,
                        target: str | None = None) -> DataFrame:
     """Collapse replayed copies of stored bills and write the result."""
-    target = target or run_dir(spark, "bill-dedup", data_dir)
+    target = target or run_dir(spark, "bill-dedup")
     T.replace_table(B.dedup_bill_history(table(spark, data_dir, "bill_history")),
                     target)
     return spark.read.parquet(target)

@@ -117,7 +117,7 @@ def ledger_update_after_run(spark: SparkSession, data_dir: str,
     later batches commit later.  The merged ledger is written back.
     """
     run_time = run_time or dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
-    target = target or run_dir(spark, "ledger", data_dir)
+    target = target or run_dir(spark, "ledger")
     commits = R.batch_max_offsets(usage_log(spark, data_dir), consumer)
     stamped = commits.withColumn(
         "committed_at",

@@ -94,7 +94,7 @@ def record_line_dump(spark: SparkSession, data_dir: str,
     tab-separated line per row) is written from that table, which is
     returned.
     """
-    target = target or run_dir(spark, "record-lines", data_dir)
+    target = target or run_dir(spark, "record-lines")
     T.replace_table(R.record_lines(usage_log(spark, data_dir)), f"{target}/lines")
     lines = spark.read.parquet(f"{target}/lines")
     (lines.select(F.concat_ws("\t", "topic", "partition", "offset", "line_no",
