@@ -35,13 +35,14 @@ def distinct_records(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per (topic, partition, offset), with ``_block`` added.
 
     Landed copies of an offset are identical, so any one of them stands for
-    all.  The rows are hash-partitioned by (topic, partition, _block), which
-    the block windows downstream reuse without another shuffle.
+    all.  Copies are dropped by an aggregation that runs partially before
+    its shuffle, so even an offset landed very many times costs one row per
+    map task.  The rows are then hash-partitioned by (topic, partition,
+    _block), which the block windows downstream reuse without another
+    shuffle.
     """
-    blocked = with_block(df, block_size).repartition(*PART, "_block")
-    first = Window.partitionBy(*PART, "_block", "offset").orderBy("offset")
-    return (blocked.withColumn("_copy", F.row_number().over(first))
-            .filter(F.col("_copy") == 1).drop("_copy"))
+    deduped = df.dropDuplicates([*PART, "offset"])
+    return with_block(deduped, block_size).repartition(*PART, "_block")
 
 
 def _in_block() -> Window:
