@@ -4,19 +4,27 @@ A receiver's listener reports each completed batch with its planned time,
 scheduling delay and processing delay.  From these the library kept a queue
 depth (submitted minus completed batches) and advised the next intake size
 with a proportional-integral-derivative rule.  Here both are computed as
-reports over the telemetry of many receivers.  Windows are per receiver and
-run over batch reports, one row per batch, not over records.
+reports over the telemetry of many receivers.  Walks over a receiver's
+history are cut into blocks (see ``sequences``), so a receiver with a very
+long history is not gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.sequences import (
+    blocked,
+    offset_rank,
+    previous_record,
+    running_sum,
+)
 
-
-def _by_consumer() -> Window:
-    return Window.partitionBy("consumer")
+TIME_BLOCK_MS = 86_400_000
+"""Block of event time for running queue depths: one day."""
+BATCH_BLOCK = 1 << 16
+"""Block of batch ids for walks over a receiver's batches."""
 
 
 def distinct_batches(telemetry: DataFrame) -> DataFrame:
@@ -26,13 +34,16 @@ def distinct_batches(telemetry: DataFrame) -> DataFrame:
         + F.col("processing_delay_ms"))
 
 
-def backlog(telemetry: DataFrame, limit: int = 3) -> DataFrame:
+def backlog(telemetry: DataFrame, limit: int = 3,
+            block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     """Queue depth at each batch's submission and completion.
 
     Each batch adds +1 at submission and -1 at completion.  Events are
     ordered by time; at equal times completions come first, then lower batch
-    ids.  The depth after an event is the running sum.  A batch is throttled
-    when the depth just after its submission exceeds ``limit``.
+    ids.  The depth after an event is the running sum, taken within blocks
+    of ``block_ms`` of event time plus the sums of earlier blocks, so no
+    receiver's whole history lands in one task.  A batch is throttled when
+    the depth just after its submission exceeds ``limit``.
     """
     rows = distinct_batches(telemetry)
     events = rows.select(
@@ -42,13 +53,15 @@ def backlog(telemetry: DataFrame, limit: int = 3) -> DataFrame:
                      F.lit(1).alias("delta")),
             F.struct(F.col("completed_ms").alias("at"), F.lit(0).alias("order"),
                      F.lit(-1).alias("delta")))).alias("_e"))
-    running = _by_consumer().orderBy("_e.at", "_e.order", "batch_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    depth = events.withColumn("depth", F.sum("_e.delta").over(running))
-    per_batch = depth.groupBy("consumer", "batch_id", "completed_ms").agg(
-        F.max(F.when(F.col("_e.delta") == 1, F.col("depth")))
+    flat = events.select("consumer", "batch_id", "completed_ms",
+                         F.col("_e.at").alias("_at"), F.col("_e.order").alias("_ord"),
+                         F.col("_e.delta").alias("_delta"))
+    walked = running_sum(blocked(flat, block_ms, ("consumer",), "_at"), "_delta",
+                         "depth", ("consumer",), ("_at", "_ord", "batch_id"))
+    per_batch = walked.groupBy("consumer", "batch_id", "completed_ms").agg(
+        F.max(F.when(F.col("_delta") == 1, F.col("depth")))
         .cast("bigint").alias("depth_at_submit"),
-        F.max(F.when(F.col("_e.delta") == -1, F.col("depth")))
+        F.max(F.when(F.col("_delta") == -1, F.col("depth")))
         .cast("bigint").alias("depth_at_completion"))
     return per_batch.withColumn("throttled",
                                 F.col("depth_at_submit") > F.lit(limit))
@@ -69,20 +82,23 @@ def rate_advice(telemetry: DataFrame, kp: float = 1.0, ki: float = 0.0,
     the depth at completion is within ``limit``.
     """
     rows = distinct_batches(telemetry)
-    order = _by_consumer().orderBy("batch_id")
     fixed = F.col("poll_size").cast("double") / F.lit(float(fill_freq_ms)) * 1000.0
     batch_ms = F.col("batch_interval_ms").cast("double")
     proc = F.col("processing_delay_ms").cast("double")
     actual = F.when(proc > 0, F.col("_fixed") * batch_ms / proc) \
         .otherwise(F.col("_fixed"))
-    calc = (rows.withColumn("_fixed", fixed)
-            .withColumn("_actual", actual)
-            .withColumn("_err", F.col("_fixed") - F.col("_actual"))
-            .withColumn("_hist", F.col("scheduling_delay_ms").cast("double")
-                        * F.col("_actual") / batch_ms)
-            .withColumn("_n", F.row_number().over(order))
-            .withColumn("_prev_err", F.lag("_err").over(order))
-            .withColumn("_prev_done", F.lag("completed_ms").over(order)))
+    local = (rows.withColumn("_fixed", fixed)
+             .withColumn("_actual", actual)
+             .withColumn("_err", F.col("_fixed") - F.col("_actual"))
+             .withColumn("_hist", F.col("scheduling_delay_ms").cast("double")
+                         * F.col("_actual") / batch_ms))
+    walk = blocked(local, BATCH_BLOCK, ("consumer",), "batch_id")
+    ranked = offset_rank(walk, "_n0", ("consumer",), "batch_id")
+    calc = (previous_record(ranked, F.struct("_err", "completed_ms"), "_p",
+                            ("consumer",), "batch_id")
+            .withColumn("_n", F.col("_n0") + 1)
+            .withColumn("_prev_err", F.col("_p._err"))
+            .withColumn("_prev_done", F.col("_p.completed_ms")))
     elapsed = (F.col("completed_ms") - F.col("_prev_done")).cast("double")
     diff = F.when(elapsed > 0, (F.col("_err") - F.col("_prev_err")) / elapsed) \
         .otherwise(F.lit(0.0))
@@ -132,11 +148,12 @@ def throttle_spans(backlog_rows: DataFrame, telemetry: DataFrame) -> DataFrame:
     submitted = distinct_batches(telemetry).select(
         "consumer", "batch_id", "submitted_ms")
     rows = backlog_rows.join(submitted, ["consumer", "batch_id"])
-    order = _by_consumer().orderBy("batch_id")
-    runs = (rows.withColumn("_all", F.row_number().over(order))
-            .withColumn("_same", F.row_number().over(
-                Window.partitionBy("consumer", "throttled").orderBy("batch_id")))
-            .filter(F.col("throttled"))
+    all_rank = offset_rank(blocked(rows, BATCH_BLOCK, ("consumer",), "batch_id"),
+                           "_all", ("consumer",), "batch_id").drop("_block", "_bk")
+    same_rank = offset_rank(
+        blocked(all_rank, BATCH_BLOCK, ("consumer", "throttled"), "batch_id"),
+        "_same", ("consumer", "throttled"), "batch_id")
+    runs = (same_rank.filter(F.col("throttled"))
             .withColumn("_run", F.col("_all") - F.col("_same")))
     return runs.groupBy("consumer", "_run").agg(
         F.min("batch_id").alias("first_batch_id"),
@@ -150,8 +167,8 @@ def batch_gaps(telemetry: DataFrame) -> DataFrame:
     """Runs of batch ids never reported, and ids reported more than once."""
     counts = telemetry.groupBy("consumer", "batch_id").agg(
         F.count(F.lit(1)).alias("rows"))
-    prev = counts.withColumn("_prev", F.lag("batch_id").over(
-        _by_consumer().orderBy("batch_id")))
+    prev = previous_record(blocked(counts, BATCH_BLOCK, ("consumer",), "batch_id"),
+                           F.col("batch_id"), "_prev", ("consumer",), "batch_id")
     missing = (prev.filter(F.col("batch_id") - F.col("_prev") > 1)
                .select("consumer", F.lit("missing").alias("kind"),
                        (F.col("_prev") + 1).alias("first_batch_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from meterline.operators import telemetry as TL
+from tests.compare import assert_same_rows
 
 SCHEMA = ("consumer string, batch_id bigint, batch_interval_ms int, submitted_ms bigint, "
           "scheduling_delay_ms bigint, processing_delay_ms bigint, poll_size int")
@@ -41,3 +42,22 @@ def test_gaps_and_spans(spark):
     assert gaps == {("missing", 3, 4, 2), ("repeated", 6, 6, 2)}
     spans = TL.throttle_spans(TL.backlog(df, 2), df).collect()
     assert [(s.first_batch_id, s.last_batch_id, s.batches) for s in spans] == [(2, 6, 3)]
+
+
+def test_small_blocks_give_the_same_reports(spark, sf001, monkeypatch):
+    from meterline.plans.common import table
+    telemetry = table(spark, sf001, "batch_telemetry")
+    whole = {name: fn().collect() for name, fn in {
+        "backlog": lambda: TL.backlog(telemetry),
+        "advice": lambda: TL.rate_advice(telemetry),
+        "spans": lambda: TL.throttle_spans(TL.backlog(telemetry), telemetry),
+        "gaps": lambda: TL.batch_gaps(telemetry)}.items()}
+    monkeypatch.setattr(TL, "BATCH_BLOCK", 3)
+    small = {
+        "backlog": TL.backlog(telemetry, block_ms=45_000).collect(),
+        "advice": TL.rate_advice(telemetry).collect(),
+        "spans": TL.throttle_spans(TL.backlog(telemetry, block_ms=45_000),
+                                   telemetry).collect(),
+        "gaps": TL.batch_gaps(telemetry).collect()}
+    for name in whole:
+        assert_same_rows(small[name], whole[name], name)
