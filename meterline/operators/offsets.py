@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.sequences import blocked, previous_record
+
 KEYS = ("consumer", "topic", "partition")
 PART = ("topic", "partition")
+LEDGER_BLOCK_US = 86_400_000_000
+"""Block of commit time for walks over a ledger: one day, in microseconds."""
 
 
 def ledger_merge(ledger: DataFrame) -> DataFrame:
@@ -208,12 +212,23 @@ def delivery_totals(log: DataFrame, ledger: DataFrame,
                     "first_arrival", "last_arrival"))
 
 
+def _commit_walk(ledger: DataFrame, *order: str) -> DataFrame:
+    """Distinct commits in ``order`` per consumer partition, blocked by day
+    of commit time so that a long ledger history spreads over tasks."""
+    rows = (ledger.distinct()
+            .withColumn("_t", F.unix_micros("committed_at"))
+            .withColumn("_o", F.struct(*order)))
+    return blocked(rows, LEDGER_BLOCK_US, KEYS, "_t")
+
+
 def ledger_regressions(ledger: DataFrame) -> DataFrame:
-    """Commits that moved a consumer partition's offset backwards."""
-    w = Window.partitionBy(*KEYS).orderBy("committed_at", "processed_offset",
-                                          "batch_id")
-    rows = ledger.distinct().withColumn(
-        "previous_offset", F.lag("processed_offset").over(w))
+    """Commits that moved a consumer partition's offset backwards.
+
+    Commits go in time order, ties by lower offset first.
+    """
+    walk = _commit_walk(ledger, "committed_at", "processed_offset", "batch_id")
+    rows = previous_record(walk, F.col("processed_offset"), "previous_offset",
+                           KEYS, "_o")
     return (rows.filter(F.col("processed_offset") < F.col("previous_offset"))
             .select(*KEYS, "committed_at", "processed_offset", "previous_offset",
                     (F.col("previous_offset") - F.col("processed_offset"))
@@ -221,15 +236,18 @@ def ledger_regressions(ledger: DataFrame) -> DataFrame:
 
 
 def consumer_restarts(ledger: DataFrame) -> DataFrame:
-    """Commits whose batch id is lower than the commit just before."""
-    w = Window.partitionBy(*KEYS).orderBy("committed_at", "batch_id",
-                                          "processed_offset")
-    rows = (ledger.distinct()
-            .withColumn("previous_batch_id", F.lag("batch_id").over(w))
-            .withColumn("previous_offset", F.lag("processed_offset").over(w)))
-    return (rows.filter(F.col("batch_id") < F.col("previous_batch_id"))
-            .select(*KEYS, "committed_at", "batch_id", "previous_batch_id",
-                    "processed_offset", "previous_offset"))
+    """Commits whose batch id is lower than the commit just before.
+
+    Commits go in time order, ties by lower batch id first.
+    """
+    walk = _commit_walk(ledger, "committed_at", "batch_id", "processed_offset")
+    rows = previous_record(walk, F.struct("batch_id", "processed_offset"), "_p",
+                           KEYS, "_o")
+    return (rows.filter(F.col("batch_id") < F.col("_p.batch_id"))
+            .select(*KEYS, "committed_at", "batch_id",
+                    F.col("_p.batch_id").alias("previous_batch_id"),
+                    "processed_offset",
+                    F.col("_p.processed_offset").alias("previous_offset")))
 
 
 def upsert_ledger(ledger: DataFrame, commits: DataFrame) -> DataFrame:

@@ -97,3 +97,14 @@ def test_ingest_resumes_from_its_own_commits(spark, sf0001, scratch):
     # Only partitions without bounds, or whose stale end lies below the
     # commit, are read again.
     assert again.count() < first.count()
+
+
+def test_ledger_walks_with_small_blocks(spark, odd, monkeypatch):
+    from meterline.plans.common import table
+    from tests.compare import assert_same_rows
+    ledger = table(spark, odd, "offset_ledger")
+    whole = (O.ledger_regressions(ledger).collect(),
+             O.consumer_restarts(ledger).collect())
+    monkeypatch.setattr(O, "LEDGER_BLOCK_US", 60_000_000)
+    assert_same_rows(O.ledger_regressions(ledger).collect(), whole[0], "regressions")
+    assert_same_rows(O.consumer_restarts(ledger).collect(), whole[1], "restarts")
