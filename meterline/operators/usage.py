@@ -155,14 +155,14 @@ def annotate_usage(log: DataFrame,
         .when(~video_ok | ~audio_ok, "bad_counter")
         .when(ts.isNotNull() & F.col("_ts_ms").isNull(), "bad_ts")
         .otherwise("billed"))
-    judged = typed.select("*", outcome.alias("outcome"))
+    classified = typed.select("*", outcome.alias("outcome"))
     billed = F.col("outcome") == "billed"
 
     def when_billed(c: Column) -> Column:
         return F.when(billed, c)
 
     missing = F.lit(missing_ts_millis).cast("bigint")
-    out = judged.select(
+    out = classified.select(
         "*",
         when_billed(j["appId"]).alias("_app_id"),
         when_billed(j["userId"]).alias("_user_id"),

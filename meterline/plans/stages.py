@@ -19,7 +19,7 @@ from meterline.plans.common import usage_log
 _NOT_JSON = ("empty", "no_marker", "malformed")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.annotate_usage(usage_log(spark, data_dir, parse=True))
 
 
@@ -35,16 +35,16 @@ def filter_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with the marker whose value is exactly one JSON object."""
-    judged = _judged(spark, data_dir)
-    return judged.filter(~F.col("outcome").isin(*_NOT_JSON)).select(
+    classified = _classified(spark, data_dir)
+    return classified.filter(~F.col("outcome").isin(*_NOT_JSON)).select(
         "topic", "partition", "offset", "batch_id",
         decode_text("value").alias("text"))
 
 
 def filter_billable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records tagged ``STAT`` / ``PULL`` exactly, whatever their counters."""
-    judged = _judged(spark, data_dir)
-    return judged.filter(F.col("outcome").isin("billed", "bad_counter", "bad_ts")) \
+    classified = _classified(spark, data_dir)
+    return classified.filter(F.col("outcome").isin("billed", "bad_counter", "bad_ts")) \
         .select("topic", "partition", "offset", "batch_id", "outcome")
 
 

@@ -14,14 +14,14 @@ from meterline.operators import usage as U
 from meterline.plans import billing, replay
 from meterline.plans.common import usage_log
 from tests.compare import assert_same_rows
-from tests.usage_oracle import arrival_ms, judge
+from tests.usage_oracle import arrival_ms, classify_record
 
 
 @pytest.fixture(scope="module")
 def billed(odd):
     out = []
     for r in pq.read_table(f"{odd}/usage_log.parquet").to_pylist():
-        outcome, f = judge(r["value"])
+        outcome, f = classify_record(r["value"])
         if outcome == "billed":
             out.append(dict(r, **f, arrival_ms=arrival_ms(r["timestamp"]),
                             batch_id=arrival_ms(r["timestamp"]) // 300_000))
@@ -164,7 +164,7 @@ def test_replay_billing_matches_oracle(spark, odd):
     for r in records.collect():
         v = validation[r.request_id]
         if v.status in ("ok", "clipped") and v.served_from <= r.offset < v.served_until:
-            outcome, f = judge(r.value)
+            outcome, f = classify_record(r.value)
             if outcome == "billed":
                 served.append(dict(f, request_id=r.request_id))
     acc = _totals(served, lambda r: (r["request_id"], r["usage_key"]))

@@ -14,7 +14,7 @@ from meterline.operators import usage as U
 from meterline.plans.common import usage_log
 from meterline.schemas import LOG_SCHEMA
 from tests.compare import assert_same_rows
-from tests.usage_oracle import arrival_ms, batch_of, judge
+from tests.usage_oracle import arrival_ms, batch_of, classify_record
 
 BASE = {"mstag": "STAT", "type": "PULL", "appId": "a1", "userId": "u1",
         "roomId": "r1", "streamId": "s1", "profile": "hd", "video": 10,
@@ -92,7 +92,7 @@ def test_golden_outcomes(spark):
     got = {r.offset: r.outcome for r in U.classify_usage_records(log).collect()}
     for i, (value, want) in enumerate(GOLDEN):
         assert got[i] == want, (value, got[i], want)
-        assert judge(value)[0] == want, (value, "oracle")
+        assert classify_record(value)[0] == want, (value, "oracle")
 
 
 def test_golden_bills(spark):
@@ -107,7 +107,7 @@ def _oracle_rows(path):
     table = pq.read_table(path).to_pylist()
     out = []
     for r in table:
-        outcome, fields = judge(r["value"])
+        outcome, fields = classify_record(r["value"])
         out.append((r, outcome, fields))
     return out
 

@@ -81,7 +81,7 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def judge(value: bytes | None):
+def classify_record(value: bytes | None):
     """(outcome, fields) of one record; fields only for billed records."""
     if value is None or len(value) == 0:
         return "empty", None
