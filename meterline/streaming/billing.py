@@ -212,3 +212,23 @@ def run_billing_stream(spark: SparkSession, stream: DataFrame, target: str,
         writer.flush(spark)
         return query
     return builder.trigger(processingTime=processing_time).start()
+
+
+def stream_progress(spark: SparkSession, target: str) -> DataFrame:
+    """Per micro-batch of a billing stream written to ``target``: the usage
+    partials and partition offsets it staged, the arrival batches it touched,
+    the batches left open after it, and the greatest arrival time seen."""
+    staged = spark.read.parquet(f"{target}/staging").groupBy("epoch").agg(
+        F.count(F.when(F.col("kind") == "usage", 1)).alias("usage_partials"),
+        F.count(F.when(F.col("kind") == "offset", 1)).alias("partition_offsets"),
+        F.countDistinct("batch_id").alias("batches_touched"),
+        F.sum(F.when(F.col("kind") == "usage", F.col("count"))).alias("billed_records"))
+    pending = spark.read.parquet(f"{target}/pending").groupBy("epoch").agg(
+        F.count("batch_id").alias("open_batches"),
+        F.max("seen").alias("seen_ms"))
+    return (staged.join(pending, "epoch", "full")
+            .select(F.col("epoch").cast("bigint").alias("epoch"), "usage_partials",
+                    "partition_offsets", "batches_touched",
+                    F.coalesce("billed_records", F.lit(0)).cast("bigint")
+                    .alias("billed_records"), "open_batches",
+                    F.timestamp_millis("seen_ms").alias("watermark")))

@@ -78,3 +78,15 @@ def test_event_time_stream_closes_windows(spark, landed, scratch):
     assert all(r.window_end - r.window_start == dt.timedelta(seconds=300)
                for r in rows)
     assert len({(r.window_start, r.usage_key) for r in rows}) == len(rows)
+
+
+def test_progress_report(spark, landed, scratch):
+    from meterline.streaming.billing import stream_progress
+    streams.billing_stream_job(spark, landed, pattern="part-*.parquet",
+                               target=scratch)
+    rows = stream_progress(spark, f"{scratch}/out").orderBy("epoch").collect()
+    assert [r.epoch for r in rows] == list(range(len(rows))) and len(rows) == 4
+    billed = sum(r["count"] for r in _batch_bills(spark, landed))
+    assert sum(r.billed_records for r in rows) == billed
+    assert rows[-1].open_batches >= 1
+    assert all(a.watermark <= b.watermark for a, b in zip(rows, rows[1:]))
