@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterline.operators import handlers as H
 from meterline.operators import records as R
-from meterline.operators.offsets import delivered_offsets
 from meterline.plans.common import usage_log
 from meterline.session import run_dir
 from meterline.sinks import tables as T
@@ -153,8 +152,3 @@ def handler_error_split(spark: SparkSession, data_dir: str,
     """Read each payload's appId with a handler that may fail per record."""
     return H.apply_python_handler(_received(spark, data_dir, consumer),
                                   H.json_member_handler("appId"))
-
-
-def delivered_ledger(delivered: DataFrame) -> DataFrame:
-    """Ledger commits for a delivery (greatest offset per partition)."""
-    return delivered_offsets(delivered)
