@@ -137,3 +137,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str,
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
+
+
+def windows(words: np.ndarray, size: int) -> np.ndarray:
+    """Like ``runs`` for long runs: a hash for each ``size`` consecutive words."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[:n])
