@@ -243,3 +243,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         .otherwise(F.col("component_id")))
             .select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all columns.
+
+    The row with the smallest id stays, as in ``near_duplicates``; of rows that repeat an id in
+    one group, one stays.  Texts without words aren't compared, so all of them stay.
+    """
+    groups = near_duplicates(docs, id_column, text_column, width, percent)
+    gone = groups.where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    return docs.join(gone, F.col(id_column).cast("long").eqNullSafe(F.col("__gone")), "left_anti")
