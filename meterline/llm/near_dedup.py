@@ -249,9 +249,11 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          width: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, with all columns.
 
-    The row with the smallest id stays, as in ``near_duplicates``; of rows that repeat an id in
-    one group, one stays.  Texts without words aren't compared, so all of them stay.
+    The row with the smallest id stays, as in ``near_duplicates``.  Rows that share an id stay
+    or go together, and stay if one of them is kept.  Texts without words aren't compared, so
+    all of them stay.
     """
     groups = near_duplicates(docs, id_column, text_column, width, percent)
-    gone = groups.where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    gone = groups.groupBy(F.col("doc_id").alias("__gone")) \
+        .agg(F.max("kept").alias("stays")).where("not stays").select("__gone")
     return docs.join(gone, F.col(id_column).cast("long").eqNullSafe(F.col("__gone")), "left_anti")
