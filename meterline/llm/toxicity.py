@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,9 @@ TRAINING_DOCUMENTS = 20_000
 #: Letters in a stem, and the mark that tells it from a word.
 STEMS = (4, 5, 6)
 _MARK = "*"
+_WORD = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?\n]+")
+_MEMO = 200_000
 
 
 def _features(word: str) -> list[str]:
@@ -40,26 +42,37 @@ def _features(word: str) -> list[str]:
 class SentenceModel:
     weights: dict[str, float]
     bias: float
+    seen: dict[str, float | None] = field(default_factory=dict)
+
+    def weight(self, word: str) -> float | None:
+        """The sum over a word's known features; null if it has none."""
+        if word not in self.seen:
+            if len(self.seen) > _MEMO:
+                self.seen.clear()
+            known = [self.weights[f] for f in _features(word) if f in self.weights]
+            self.seen[word] = sum(known) if known else None
+        return self.seen[word]
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """(start, end, log-odds) of each sentence with a known word."""
-        out, begin, found, total, end = [], 0, False, self.bias, 0
-        seen: dict[str, float | None] = {}
+        known = {}
+        for word in set(_WORD.findall(text)):
+            if (w := self.weight(word)) is not None:
+                known[word] = w
+        if not known:
+            return []
+        out, begin, found, total = [], 0, False, self.bias
         for m in _TOKEN.finditer(text):
-            end = m.end()
-            if m[0][0] in ".!?\n":
+            token = m[0]
+            if token[0] in ".!?\n":
+                end = m.end()
                 if found:
                     out.append((begin, end, total))
                 begin, found, total = end, False, self.bias
-            else:
-                word = m[0]
-                if word not in seen:
-                    known = [self.weights[f] for f in _features(word) if f in self.weights]
-                    seen[word] = sum(known) if known else None
-                if (w := seen[word]) is not None:
-                    found, total = True, total + w
+            elif token in known:
+                found, total = True, total + known[token]
         if found:
-            out.append((begin, end, total))
+            out.append((begin, len(text), total))
         return out
 
 
