@@ -13,6 +13,7 @@ import hashlib
 import pickle
 import tempfile
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,17 @@ def _common(a: bytes, b: bytes) -> int:
     return low
 
 
+def _spilled(file: IO[bytes]) -> Iterator[tuple[bytes, int | None, int]]:
+    """The entries of a temporary file, which is gone afterwards."""
+    with file:
+        file.seek(0)
+        while True:
+            try:
+                yield pickle.load(file)
+            except EOFError:
+                return
+
+
 class _Node:
     __slots__ = ("children", "count", "label", "owner", "spilled")
 
@@ -86,6 +98,15 @@ class PatriciaTrie:
                 yield prefix, node.owner, node.count
             stack += [(c, prefix + c.label) for c in node.children.values() if not c.spilled]
 
+    def _files(self, node: _Node) -> list[IO[bytes]]:
+        files, stack = [], [node]
+        while stack:
+            node = stack.pop()
+            if node.spilled:
+                files.append(node.spilled)
+            stack += node.children.values()
+        return files
+
     def spill(self) -> None:
         """Move the largest subtree below the first fork to a file."""
         node, prefix = self.root, b""
@@ -103,6 +124,9 @@ class PatriciaTrie:
         file = tempfile.TemporaryFile()
         for entry in self._entries(child, prefix + child.label):
             pickle.dump(entry, file)
+        for older in self._files(child):
+            for entry in _spilled(older):
+                pickle.dump(entry, file)
         kept = _Node(child.label[:1])
         kept.spilled = file
         node.children[child.label[0]] = kept
@@ -113,25 +137,15 @@ class PatriciaTrie:
     def drain(self) -> Iterator[tuple[bytes, int | None, int]]:
         """Every distinct text with its owner and count; the trie is empty afterwards."""
         yield from self._entries(self.root, b"")
-        files, stack = [], [self.root]
-        while stack:
-            node = stack.pop()
-            if node.spilled:
-                files.append(node.spilled)
-            stack += node.children.values()
+        files = self._files(self.root)
         self.root, self.held = _Node(b""), 0
         for file in files:
-            with file:
-                file.seek(0)
-                inner = PatriciaTrie(self.most)
-                while True:
-                    try:
-                        inner.insert(*pickle.load(file))
-                    except EOFError:
-                        break
-                    if inner.full():
-                        inner.spill()
-                yield from inner.drain()
+            inner = PatriciaTrie(self.most)
+            for entry in _spilled(file):
+                inner.insert(*entry)
+                if inner.full():
+                    inner.spill()
+            yield from inner.drain()
 
 
 def _normalised(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
