@@ -14,7 +14,7 @@ MISSING_TS_MILLIS = 111
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # ISO-8601 date and time: date, 'T' or one space, time, optional fraction,
 # optional 'Z' or +HH:mm / -HH:mm.
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 _INT_MIN = -(2 ** 31)
 _INT_MAX = 2 ** 31 - 1
@@ -35,13 +35,15 @@ def counter_whole(kind: Column, value: Column) -> Column:
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE",
                         "FLOAT") | kind.startswith("DECIMAL")
     text = value.cast("string")
-    from_text = F.when(text.rlike(_DECIMAL_TEXT),
-                       text.try_cast("decimal(38,18)").try_cast("bigint"))
+    # The fraction is cut off as text: a cast to fewer places would round it.
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d*)", 1)
+    from_text = F.when(text.rlike(_DECIMAL_TEXT), F.when(
+        digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
+        digits.try_cast("decimal(38,0)").try_cast("bigint")))
     as_number = F.when(
         kind.isin("DOUBLE", "FLOAT"),
         F.try_variant_get(value, "$", "double").try_cast("bigint")
-    ).otherwise(
-        F.try_variant_get(value, "$", "decimal(38,18)").try_cast("bigint"))
+    ).otherwise(from_text)
     return F.when(kind == "STRING", from_text).when(numeric, as_number)
 
 

@@ -42,12 +42,14 @@ def apply_column_handler(envelopes: DataFrame,
 def apply_python_handler(envelopes: DataFrame,
                          handler: Callable[[Any, bytes | None], Any],
                          payload_type: str = "string",
-                         init: Callable[[], Any] | None = None) -> DataFrame:
+                         init: Callable[[], Any] | None = None,
+                         keep: tuple[str, ...] = META[:3]) -> DataFrame:
     """Apply a Python handler with per-record error capture.
 
     ``init`` runs once per task and its result is passed to every call as
-    ``handler(context, value)``.  Output: ``topic, partition, offset,
-    status, payload, error``; status is 'ok' (a null result included) or
+    ``handler(context, value)``.  Output: the envelope columns ``keep`` (``META``
+    has all), ``status, payload, error``; a result that doesn't fit
+    ``payload_type`` is a failure of its record; status is 'ok' (a null result included) or
     'failed' with a null payload and the error message.
     """
     import pyarrow as pa
@@ -56,8 +58,9 @@ def apply_python_handler(envelopes: DataFrame,
     from pyspark.sql.types import _parse_datatype_string
 
     arrow_payload = to_arrow_type(_parse_datatype_string(payload_type))
-    out_schema = (f"topic string, partition int, offset bigint, status string, "
-                  f"payload {payload_type}, error string")
+    out_schema = envelopes.select(*keep).schema
+    for name, kind in (("status", "string"), ("payload", payload_type), ("error", "string")):
+        out_schema = out_schema.add(name, kind)
 
     def run(batches):
         context = init() if init is not None else None
@@ -66,7 +69,7 @@ def apply_python_handler(envelopes: DataFrame,
             status, payload, error = [], [], []
             for v in values:
                 try:
-                    payload.append(handler(context, v))
+                    payload.append(pa.array([handler(context, v)], arrow_payload)[0].as_py())
                     status.append("ok")
                     error.append(None)
                 except Exception as exc:
@@ -74,16 +77,18 @@ def apply_python_handler(envelopes: DataFrame,
                     status.append("failed")
                     error.append(f"{type(exc).__name__}: {exc}" or "failed")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("topic"), batch.column("partition"),
-                 batch.column("offset"), pa.array(status, pa.string()),
+                [*(batch.column(c) for c in keep), pa.array(status, pa.string()),
                  pa.array(payload, arrow_payload), pa.array(error, pa.string())],
-                names=["topic", "partition", "offset", "status", "payload",
-                       "error"])
+                names=[*keep, "status", "payload", "error"])
 
-    return envelopes.select("topic", "partition", "offset", "value") \
+    return envelopes.select(*keep, "value") \
         .mapInArrow(run, out_schema)
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def json_member_handler(member: str) -> Callable[[Any, bytes | None], Any]:
     """A handler returning a top-level string member of a JSON object.
 
@@ -93,7 +98,7 @@ def json_member_handler(member: str) -> Callable[[Any, bytes | None], Any]:
     """
     def handle(_context: Any, value: bytes | None) -> Any:
         text = value.decode("utf-8", errors="replace") if value is not None else ""
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_no_constant)
         if not isinstance(obj, dict):
             raise ValueError("payload is not a JSON object")
         got = obj.get(member)

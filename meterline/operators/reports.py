@@ -104,9 +104,10 @@ def hourly_audience(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     estimate is exact.
     """
     hour = utc_hour("timestamp")
+    user = F.concat(F.lit("u"), "user_id")  # sketches ignore empty text
     return parsed.groupBy(hour.alias("hour"), "app_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k))
         .alias("users_estimate"))
 
 

@@ -19,7 +19,7 @@ REPORT_EXTRAS = ("arrival_ms", "ts_missing", "timestamp")
 
 
 def _parsed(spark: SparkSession, data_dir: str, extras=()) -> DataFrame:
-    return U.parse_usage_records(usage_log(spark, data_dir, parse=True),
+    return U.parse_usage_records(usage_log(spark, data_dir),
                                  keep=tuple(extras))
 
 
@@ -29,7 +29,7 @@ def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record with its billing outcome or rejection reason."""
-    return U.classify_usage_records(usage_log(spark, data_dir, parse=True))
+    return U.classify_usage_records(usage_log(spark, data_dir))
 
 
 def parse_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per arrival batch and billing outcome."""
-    classified = U.classify_usage_records(usage_log(spark, data_dir, parse=True))
+    classified = U.classify_usage_records(usage_log(spark, data_dir))
     return classified.groupBy("batch_id", "outcome").agg(
         F.count(F.lit(1)).alias("records"))
 
@@ -56,13 +56,13 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
 
     Stores, under ``target``: ``bills`` (keyed by batch, a rerun replaces
     batches instead of adding to them), ``rejects`` (every rejected record
-    with its reason), ``metrics`` (one point per bill, delivered as JSON
-    payloads, at least once) and ``ledger`` (the greatest offset per batch
-    and partition of this run), the ledger last, once the bills are stored.
+    with its reason, keyed by batch), ``metrics`` (one point per bill,
+    delivered as JSON payloads, at least once) and ``ledger`` (the greatest
+    offset per batch and partition, keyed by consumer and batch), the ledger last, once the bills are stored.
     Returns the stored bills.
     """
     target = target or run_dir(spark, "billing")
-    log = usage_log(spark, data_dir, parse=True)
+    log = usage_log(spark, data_dir)
     annotated = U.annotate_usage(log).select(
         "topic", "partition", "offset", "batch_id", "outcome",
         F.when(F.col("outcome") != "billed", F.col("value")).alias("value"),
@@ -71,10 +71,10 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
     bills = U.batch_bills(annotated.filter(F.col("outcome") == "billed")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        T.replace_table(
+        T.overwrite_partitions(
             annotated.filter(F.col("outcome") != "billed").select(
                 "topic", "partition", "offset", "batch_id", "outcome", "value"),
-            f"{target}/rejects")
+            f"{target}/rejects", "batch_id")
         T.write_bills(bills, f"{target}/bills")
         store_payloads(M.push_payloads(M.metric_points(bills)), f"{target}/metrics")
         commits = (annotated.groupBy("batch_id", "topic", "partition")
@@ -82,7 +82,7 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
                    .select(F.lit(consumer).alias("consumer"), "topic", "partition",
                            "processed_offset", "batch_id",
                            F.current_timestamp().alias("committed_at")))
-        T.replace_table(commits, f"{target}/ledger")
+        T.write_ledger(commits, f"{target}/ledger")
     finally:
         bills.unpersist()
         annotated.unpersist()
@@ -178,5 +178,4 @@ def rejected_record_samples(spark: SparkSession, data_dir: str,
                             per_reason: int = 5) -> DataFrame:
     """A few rejected records, as text, per arrival batch and reason, for
     triaging producers that send bad usage."""
-    return U.rejected_samples(U.annotate_usage(usage_log(spark, data_dir,
-                                                         parse=True)), per_reason)
+    return U.rejected_samples(U.annotate_usage(usage_log(spark, data_dir)), per_reason)

@@ -79,7 +79,7 @@ def receiver_ingest_job(spark: SparkSession, data_dir: str,
     target = target or run_dir(spark, "ingest")
     own = f"{target}/ledger"
     ledger = _ledger(spark, data_dir)
-    if _exists(spark, own):
+    if T.table_exists(spark, own):
         ledger = ledger.unionByName(T.read_ledger(spark, own))
     starts = O.ingest_starts(ledger, _bounds(spark, data_dir), from_start)
     delivered = O.deliver(usage_log(spark, data_dir), starts, consumer)
@@ -93,14 +93,6 @@ def receiver_ingest_job(spark: SparkSession, data_dir: str,
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def per_consumer_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each consumer would receive on resuming, per topic."""
     return O.delivery_totals(usage_log(spark, data_dir), _ledger(spark, data_dir),

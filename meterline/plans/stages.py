@@ -20,7 +20,7 @@ _NOT_JSON = ("empty", "no_marker", "malformed")
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.annotate_usage(usage_log(spark, data_dir, parse=True))
+    return U.annotate_usage(usage_log(spark, data_dir))
 
 
 def filter_marker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def filter_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = usage_log(spark, data_dir, parse=True)
+    log = usage_log(spark, data_dir)
     text = decode_text("value")
     parsed = log.select(
         "topic", "partition", "offset",
@@ -94,4 +94,4 @@ def fn_event_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch rollup of billed usage, shaped as bills, before it is
     stored."""
-    return U.batch_bills(U.parse_usage_records(usage_log(spark, data_dir, parse=True)))
+    return U.batch_bills(U.parse_usage_records(usage_log(spark, data_dir)))

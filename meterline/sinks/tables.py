@@ -9,6 +9,7 @@ simply run the batch again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +19,30 @@ from meterline.schemas import BILL_SCHEMA, LEDGER_SCHEMA
 def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Replace the partitions ``by`` present in ``df``; leave the others.
 
-    Rows are first hash-partitioned by the partition values into as many
-    tasks as the session shuffles into, so each table partition is written
-    by one task as one file rather than by every task.  The count is given
-    explicitly so that adaptive execution does not fold all partitions into
-    one writing task.
+    Rows are brought together by the partition values first, so that a small
+    table partition becomes one file; adaptive execution deals a large one out
+    to several tasks by its size.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(tasks, *by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    write_partitions(df.hint("rebalance", *by), path, *by)
+
+
+def write_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """``overwrite_partitions`` from the tasks that hold the rows already."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """False only if there is nothing at ``path``; any other failure is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def write_bills(bills: DataFrame, path: str) -> None:
     """Store bill rows keyed by batch; a rewritten batch replaces its rows."""
     overwrite_partitions(bills.select(*BILL_SCHEMA.fieldNames()), path, "batch_id")
@@ -67,8 +80,7 @@ def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def next_run_id(spark: SparkSession, ledger_path: str) -> int:
     """One more than the greatest batch id committed to a ledger (0 if none)."""
-    try:
-        last = read_ledger(spark, ledger_path).agg(F.max("batch_id")).first()[0]
-    except Exception:
+    if not table_exists(spark, ledger_path):
         return 0
+    last = read_ledger(spark, ledger_path).agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1

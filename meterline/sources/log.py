@@ -11,21 +11,6 @@ from meterline.functions import decode_text
 from meterline.schemas import LOG_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large log arrives as many files and splits, and is left alone.  A
-    small table stored as one row group would otherwise be parsed by a
-    single task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_usage_log(spark: SparkSession, path: str) -> DataFrame:
     """The landed log: ``topic, partition, offset, key, value, timestamp,
     headers`` with the record envelope schema."""

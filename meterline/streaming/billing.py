@@ -26,7 +26,6 @@ from meterline.operators import usage as U
 from meterline.schemas import LOG_SCHEMA
 from meterline.sinks import tables as T
 from meterline.sinks.metrics import store_payloads
-from meterline.sources.log import spread
 
 BATCH_MS = 300_000
 
@@ -88,7 +87,7 @@ class BillingWriter:
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        df = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             seen_now, touched = self._stage(df, epoch_id)
         finally:
@@ -123,8 +122,8 @@ class BillingWriter:
                              ("count", "end_time", "start_time", "video_count",
                               "audio_count")],
                            "topic", "partition", "processed_offset"))
-        T.overwrite_partitions(partial.unionByName(offsets).select("*", epoch),
-                               self.path("staging"), "epoch")
+        T.write_partitions(partial.unionByName(offsets).select("*", epoch),
+                           self.path("staging"), "epoch")
         row = df.agg(F.max(epoch_millis("timestamp")).alias("seen"),
                      F.collect_set(batch_id_of("timestamp")).alias("batches")
                      ).first()
@@ -133,13 +132,10 @@ class BillingWriter:
     def _pending(self, spark: SparkSession,
                  epoch_id: int) -> tuple[set[int], int | None]:
         """Batches left open after ``epoch_id`` and the arrival time seen."""
-        if epoch_id < 0:
-            return set(), None
-        try:
-            rows = spark.read.parquet(self.path("pending")).filter(
-                F.col("epoch") == epoch_id).collect()
-        except Exception:
+        if epoch_id < 0 or not T.table_exists(spark, self.path("pending")):
             return set(), None
+        rows = spark.read.parquet(self.path("pending")).filter(
+            F.col("epoch") == epoch_id).collect()
         seen = max([r.seen for r in rows if r.seen is not None], default=None)
         return {r.batch_id for r in rows if r.batch_id is not None}, seen
 
@@ -183,11 +179,9 @@ class BillingWriter:
 
     def flush(self, spark: SparkSession) -> None:
         """Bill every batch still open: the input is exhausted."""
-        try:
-            last = spark.read.parquet(self.path("pending")).agg(
-                F.max("epoch")).first()[0]
-        except Exception:
+        if not T.table_exists(spark, self.path("pending")):
             return
+        last = spark.read.parquet(self.path("pending")).agg(F.max("epoch")).first()[0]
         if last is not None:
             self._bill(spark, self._pending(spark, last)[0], last)
 

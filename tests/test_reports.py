@@ -30,7 +30,7 @@ def billed(odd):
 
 @pytest.fixture(scope="module")
 def parsed(spark, odd):
-    return U.parse_usage_records(usage_log(spark, odd, parse=True),
+    return U.parse_usage_records(usage_log(spark, odd),
                                  keep=("arrival_ms", "ts_missing", "timestamp"))
 
 

@@ -15,6 +15,7 @@ from meterline.plans.common import usage_log
 from meterline.schemas import LOG_SCHEMA
 from tests.compare import assert_same_rows
 from tests.usage_oracle import arrival_ms, batch_of, classify_record
+from meterline.functions.usage import parse_counter, parse_event_millis
 
 BASE = {"mstag": "STAT", "type": "PULL", "appId": "a1", "userId": "u1",
         "roomId": "r1", "streamId": "s1", "profile": "hd", "video": 10,
@@ -116,7 +117,7 @@ def _oracle_rows(path):
 def test_classify_and_parse_match_oracle(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     oracle = _oracle_rows(f"{data_dir}/usage_log.parquet")
-    log = usage_log(spark, data_dir, parse=True)
+    log = usage_log(spark, data_dir)
     classified = U.classify_usage_records(log)
     want = [(r["topic"], r["partition"], r["offset"], batch_of(r["timestamp"]), o)
             for r, o, _ in oracle]
@@ -156,7 +157,7 @@ def test_every_row_gets_one_outcome(spark, sf001):
 
 
 def test_bills_add_up_to_rollup(spark, sf001):
-    parsed = U.parse_usage_records(usage_log(spark, sf001, parse=True))
+    parsed = U.parse_usage_records(usage_log(spark, sf001))
     per_key = U.batch_bills(parsed).groupBy(F.col("room_id").alias("usage_key")).agg(
         F.sum("count").alias("count"), F.max("end_time").alias("end_time"),
         F.min("start_time").alias("start_time"),
@@ -225,3 +226,16 @@ def test_pipeline_stages_agree_with_outcomes(spark, odd):
     assert_same_rows(stages.agg_usage(spark, odd).collect(),
                      U.batch_bills(U.parse_usage_records(usage_log(spark, odd)))
                      .collect(), "agg")
+
+
+def test_odd_times_and_counters(spark):
+    # Made-up values at the edges of the billing rules.
+    rows = [("2026-03-02T08:00:00+08:00\n", "1.9999999999999999999"),
+            ("2026-03-02T08:00:00+08:00", "-0.5")]
+    found = spark.createDataFrame(rows, "ts string, n string").select(
+        parse_event_millis("ts").alias("t"),
+        parse_counter(F.parse_json("n")).alias("number"),
+        parse_counter(F.parse_json(F.concat(F.lit('"'), "n", F.lit('"')))).alias("text")).collect()
+    assert [r.t.valid for r in found] == [False, True]
+    assert found[0].number.value == found[0].text.value == 1
+    assert found[1].text.value == 0
