@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
@@ -182,13 +182,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                                                 F.count(F.lit(1)).alias("copies"))
                    .withColumn("text_id", F.monotonically_increasing_id()), "repeat-texts")
 
-    symbols = _symbols(texts, size).repartition("symbol")
-    shared = symbols.groupBy("symbol").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    spans = symbols.join(shared, "symbol").groupBy("text_id") \
+    def repeated(rows: DataFrame, key: str) -> DataFrame:
+        times = F.count(F.lit(1)).over(Window.partitionBy(key))
+        return rows.withColumn("times", times).where("times > 1")
+
+    spans = repeated(_symbols(texts, size), "symbol").groupBy("text_id") \
         .agg(F.collect_set(F.struct("first", "n")).alias("spans"))
-    found = _windows(texts.join(spans, "text_id"), size).repartition("window")
-    often = found.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    repeats = found.join(often, "window").groupBy("text_id") \
-        .agg(F.collect_list("first").alias("repeats"))
+    repeats = repeated(_windows(texts.join(spans, "text_id"), size), "window") \
+        .groupBy("text_id").agg(F.collect_list("first").alias("repeats"))
     kept = _without_repeats(texts.join(repeats, "text_id", "left"), size)
     return docs.select("doc_id", "text_key").join(kept, "text_key").drop("text_key")
