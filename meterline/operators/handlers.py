@@ -10,6 +10,8 @@ its error.
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import json
 from collections.abc import Callable
 from typing import Any
@@ -81,10 +83,20 @@ def apply_python_handler(envelopes: DataFrame,
                  pa.array(payload, arrow_payload), pa.array(error, pa.string())],
                 names=[*keep, "status", "payload", "error"])
 
-    return envelopes.select(*keep, "value") \
+    return envelopes.select(*dict.fromkeys([*keep, "value"])) \
         .mapInArrow(run, out_schema)
 
 
+def signing_handler(secret: bytes) -> tuple[Callable[[], Any], Callable[[Any, bytes], str]]:
+    """Setup and handler that sign a payload's bytes with HMAC-SHA-256."""
+    def handle(signer: Any, value: bytes) -> str:
+        own = signer.copy()
+        own.update(value)
+        return own.hexdigest()
+
+    return lambda: hmac.new(secret, digestmod=hashlib.sha256), handle
+
+
 def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

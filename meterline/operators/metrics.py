@@ -23,16 +23,23 @@ def metric_points(bills: DataFrame, step: int = METRIC_STEP,
         F.concat(F.lit("roomId="), F.col("room_id")).alias("tags"))
 
 
+def in_seconds(points: DataFrame) -> DataFrame:
+    """Metric points with their timestamp in epoch seconds, as some endpoints
+    want it."""
+    return points.withColumn("timestamp", F.expr("timestamp div 1000"))
+
+
 def push_payloads(points: DataFrame, max_points: int = 500,
-                  batch_ms: int = 300_000) -> DataFrame:
+                  batch_length: int = 300_000) -> DataFrame:
     """JSON array payloads of at most about ``max_points`` points each.
 
     A batch's points are spread over ceil(n / max_points) hash buckets of
     their tags, so payloads stay small however many keys a batch has, and
-    every point lands in exactly one payload.
+    every point lands in exactly one payload.  ``batch_length`` is in the unit
+    of the points' timestamps.
     """
     with_batch = points.withColumn(
-        "batch_id", (F.col("timestamp") / batch_ms - 1).cast("bigint"))
+        "batch_id", (F.col("timestamp") / batch_length - 1).cast("bigint"))
     sizes = with_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
     bucketed = with_batch.join(sizes, "batch_id").withColumn(
         "_bucket", F.pmod(F.xxhash64("tags"),
@@ -42,3 +49,10 @@ def push_payloads(points: DataFrame, max_points: int = 500,
     return (bucketed.groupBy("batch_id", "_bucket")
             .agg(F.to_json(F.sort_array(F.collect_list(point))).alias("payload"))
             .select("batch_id", "payload"))
+
+
+def payload_points(payloads: DataFrame) -> DataFrame:
+    """The distinct points held by JSON array payloads."""
+    kind = ("array<struct<endpoint string, metric string, timestamp bigint, step int, "
+            "value bigint, counterType string, tags string>>")
+    return payloads.select(F.inline(F.from_json("payload", kind))).distinct()

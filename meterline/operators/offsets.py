@@ -91,6 +91,24 @@ def clamp_positions(positions: DataFrame) -> DataFrame:
         reason.alias("reason"), (clamped - 1).alias("replay_guard"))
 
 
+def starting_offsets(clamped: DataFrame) -> DataFrame:
+    """Per consumer, the ``startingOffsets`` text with which a new Kafka stream
+    takes over: one JSON object of topics, partitions and offsets, -1 for the
+    log end where no position is known."""
+    at = F.coalesce("clamped_offset", F.lit(-1)).cast("bigint")
+    members = F.transform(F.array_sort(F.collect_list(F.struct("partition", at.alias("at")))),
+                          lambda m: F.struct(m["partition"].cast("string"), m["at"]))
+    topics = clamped.groupBy("consumer", "topic").agg(
+        F.map_from_entries(members).alias("members"), F.count(F.lit(1)).alias("n"),
+        F.count_if(at == -1).alias("ends"))
+    listed = F.transform(F.array_sort(
+        F.collect_list(F.struct("topic", F.map_entries("members").alias("m")))),
+        lambda t: F.struct(t["topic"], F.map_from_entries(t["m"])))
+    return topics.groupBy("consumer").agg(
+        F.to_json(F.map_from_entries(listed)).alias("starting_offsets"),
+        F.sum("n").alias("partitions"), F.sum("ends").alias("at_end"))
+
+
 def partition_lag(positions: DataFrame) -> DataFrame:
     """Records left to read: end offset - next offset, before clamping.
 

@@ -75,6 +75,34 @@ def daily_usage(bills: DataFrame) -> DataFrame:
         F.sum("a").alias("audio_total"))
 
 
+def day_corrections(parsed: DataFrame, sep: str = KEY_SEPARATOR) -> DataFrame:
+    """Usage whose UTC day of event time differs from the day it was billed,
+    per both days, app and profile.  Records without a time are left out."""
+    event_day = utc_day_of_millis("event_ms")
+    billed_day = utc_day_of_millis(F.col("batch_id") * 300_000)
+    return parsed.where(~F.col("ts_missing") & (event_day != billed_day)).groupBy(
+        event_day.alias("event_day"), billed_day.alias("billed_day"),
+        key_app("usage_key", sep).alias("app_id"),
+        key_profile("usage_key", sep).alias("profile")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("video").cast("bigint")).alias("video_total"),
+        F.sum(F.col("audio").cast("bigint")).alias("audio_total"))
+
+
+def store_counts(bills: DataFrame, rejects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per arrival batch of the ledger, what the billing stores hold of it."""
+    def total(df: DataFrame, **counts) -> DataFrame:
+        return df.groupBy(F.col("batch_id").cast("bigint").alias("batch_id")).agg(
+            *[c.alias(name) for name, c in counts.items()])
+
+    rows = F.count(F.lit(1))
+    return (total(ledger, ledger_entries=rows)
+            .join(total(bills, bills=rows, billed_records=F.sum("count")), "batch_id", "left")
+            .join(total(rejects, rejected_records=rows), "batch_id", "left")
+            .select("batch_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in (
+                "bills", "billed_records", "rejected_records", "ledger_entries")]))
+
+
 def top_keys(rollup: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
     """The ``k`` keys of each app with the most video, ties by key.
 

@@ -253,8 +253,10 @@ def batch_bills(parsed: DataFrame, sep: str = KEY_SEPARATOR,
 
 
 def bills_from_totals(totals: DataFrame, sep: str = KEY_SEPARATOR,
-                      batch_ms: int = 300_000) -> DataFrame:
-    """Shape per-(batch_id, usage_key) totals as bill rows."""
+                      batch_ms: int = 300_000,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """Shape per-(batch_id, usage_key) totals as bill rows, with the columns
+    ``extra`` carried along."""
     return totals.select(
         "batch_id",
         key_app("usage_key", sep).alias("app_id"),
@@ -262,7 +264,7 @@ def bills_from_totals(totals: DataFrame, sep: str = KEY_SEPARATOR,
         key_profile("usage_key", sep).alias("profile"),
         "count", "end_time", "start_time", "video_count", "audio_count",
         F.timestamp_millis((F.col("batch_id") + 1) * batch_ms)
-        .alias("insert_time"))
+        .alias("insert_time"), *extra)
 
 
 def rejected_samples(annotated: DataFrame, per_reason: int = 5,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from meterline.operators import usage as U
 from meterline.plans.common import usage_log
 from meterline.session import run_dir
 from meterline.sinks import tables as T
-from meterline.sinks.metrics import store_payloads
+from meterline.sinks.metrics import RefusesFirst, Transport, deliver_payloads, store_payloads
 
 REPORT_EXTRAS = ("arrival_ms", "ts_missing", "timestamp")
 
@@ -62,7 +64,12 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
     Returns the stored bills.
     """
     target = target or run_dir(spark, "billing")
-    log = usage_log(spark, data_dir)
+    bill_log(usage_log(spark, data_dir), target, consumer)
+    return T.read_bills(spark, f"{target}/bills")
+
+
+def bill_log(log: DataFrame, target: str, consumer: str = "meter") -> None:
+    """Bill ``log`` into the stores under ``target``; see ``billing_batch_job``."""
     annotated = U.annotate_usage(log).select(
         "topic", "partition", "offset", "batch_id", "outcome",
         F.when(F.col("outcome") != "billed", F.col("value")).alias("value"),
@@ -86,7 +93,26 @@ def billing_batch_job(spark: SparkSession, data_dir: str,
     finally:
         bills.unpersist()
         annotated.unpersist()
-    return T.read_bills(spark, f"{target}/bills")
+
+
+def scheduled_billing_runs(spark: SparkSession, data_dir: str,
+                           target: str | None = None) -> DataFrame:
+    """Bill the log in one run per UTC arrival day, oldest first, into the same
+    stores, and the first day once more, as after a failed night.
+
+    Each run reads its own day only.  Returns what the stores hold for every
+    arrival batch: bills, billed and rejected records, and ledger entries.
+    """
+    target = target or run_dir(spark, "scheduled-billing")
+    log = usage_log(spark, data_dir)
+    days = sorted(r[0] for r in log.select(F.expr("unix_seconds(timestamp) div 86400"))
+                  .distinct().collect())
+    for day in [*days, *days[:1]]:
+        start, end = (F.timestamp_seconds(F.lit(d * 86_400)) for d in (day, day + 1))
+        bill_log(log.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)), target)
+    return P.store_counts(T.read_bills(spark, f"{target}/bills"),
+                          spark.read.parquet(f"{target}/rejects"),
+                          T.read_ledger(spark, f"{target}/ledger"))
 
 
 def write_bill_table(spark: SparkSession, data_dir: str,
@@ -121,6 +147,22 @@ def metric_push_payloads(spark: SparkSession, data_dir: str,
         F.col("batch_id").cast("bigint"), "payload")
 
 
+def metric_delivery_job(spark: SparkSession, data_dir: str,
+                        transport: Callable[[], Transport] = RefusesFirst,
+                        target: str | None = None) -> DataFrame:
+    """Deliver all metric points, stamped in seconds, and return the distinct
+    points of the payloads that were accepted.
+
+    ``transport`` makes a task's connection.  The default is a rehearsal: an
+    endpoint that turns every payload down once.
+    """
+    target = target or run_dir(spark, "metric-delivery")
+    points = M.in_seconds(M.metric_points(_bills(spark, data_dir)))
+    sent = deliver_payloads(M.push_payloads(points, batch_length=300), transport)
+    store_payloads(sent, target)
+    return M.payload_points(spark.read.parquet(target))
+
+
 def app_batch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed usage per batch, app and profile."""
     return P.bill_totals(_bills(spark, data_dir), "batch_id", "app_id", "profile")
@@ -131,6 +173,11 @@ def daily_app_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_usage(_bills(spark, data_dir))
 
 
+def invoice_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage billed on another day than it happened, to correct invoices sent."""
+    return P.day_corrections(_parsed(spark, data_dir, ["ts_missing"]))
+
+
 def top_keys_per_app(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten usage keys of each app with the most video."""
     return P.top_keys(U.usage_rollup(_parsed(spark, data_dir)), k)

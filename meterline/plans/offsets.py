@@ -42,6 +42,12 @@ def clamp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.clamp_positions(positions)
 
 
+def new_query_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starting offsets with which a new streaming query takes over from
+    each consumer."""
+    return O.starting_offsets(clamp_positions(spark, data_dir))
+
+
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records each consumer still has to read per partition."""
     positions = O.resume_positions(_ledger(spark, data_dir),

@@ -147,6 +147,23 @@ def apply_message_handler(spark: SparkSession, data_dir: str,
                                   H.text_handler)
 
 
+def signed_archive_job(spark: SparkSession, data_dir: str, consumer: str = "archiver",
+                       secret: str = "archive-secret", target: str | None = None) -> DataFrame:
+    """Archive every received record with all its metadata and a signature of
+    its bytes, so that altered billing evidence shows.
+
+    Tombstones are no records, and landed copies count once.
+    """
+    target = target or run_dir(spark, "signed-archive")
+    received = (R.drop_tombstones(usage_log(spark, data_dir))
+                .dropDuplicates(["topic", "partition", "offset"])
+                .withColumn("consumer", F.lit(consumer)))
+    setup, sign = H.signing_handler(secret.encode())
+    signed = H.apply_python_handler(received, sign, init=setup, keep=(*received.columns,))
+    T.replace_table(signed.select(*received.columns, F.col("payload").alias("signature")), target)
+    return spark.read.parquet(target)
+
+
 def handler_error_split(spark: SparkSession, data_dir: str,
                         consumer: str = "meter") -> DataFrame:
     """Read each payload's appId with a handler that may fail per record."""

@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Transport = Callable[[str], bool]
+"""Takes one payload and says whether the endpoint accepted it."""
 
 
-def deliver_payloads(payloads: DataFrame,
-                     transport: Callable[[int, str], None]) -> None:
-    """Hand every payload to ``transport(batch_id, payload)`` from the tasks.
+class RefusesFirst:
+    """A rehearsal endpoint: turns down the first attempt of every payload."""
+
+    def __init__(self) -> None:
+        self.waiting: set[str] = set()
+
+    def __call__(self, payload: str) -> bool:
+        if payload in self.waiting:
+            self.waiting.remove(payload)
+            return True
+        self.waiting.add(payload)
+        return False
 
-    ``transport`` is typically an HTTP poster.  Delivery happens inside
-    tasks, so a retried task delivers its payloads again: at-least-once.
-    """
-    def send(rows):
-        for row in rows:
-            transport(row["batch_id"], row["payload"])
 
-    payloads.select("batch_id", "payload").foreachPartition(send)
+def deliver_payloads(payloads: DataFrame, connect: Callable[[], Transport],
+                     attempts: int = 10) -> DataFrame:
+    """The payloads, each handed to a transport until accepted.
+
+    ``connect`` makes the transport, once per task.  Delivery happens when the
+    result is written or read, inside tasks, so a retried task delivers
+    its payloads again: at least once.  A payload refused ``attempts`` times
+    fails its task.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transport = connect()
+        for batch in batches:
+            for payload in batch.column("payload").to_pylist():
+                if not any(transport(payload) for _ in range(attempts)):
+                    raise RuntimeError(f"a metric payload was refused {attempts} times")
+            yield batch
+
+    sent = payloads.select("batch_id", "payload")
+    return sent.mapInArrow(send, sent.schema)
 
 
 def store_payloads(payloads: DataFrame, path: str) -> None:
