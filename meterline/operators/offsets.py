@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import broadcast_small
 from meterline.operators.sequences import blocked, previous_record
 
 KEYS = ("consumer", "topic", "partition")
@@ -161,7 +162,7 @@ def skip_guards(ledger: DataFrame, bounds: DataFrame, consumer: str) -> DataFram
 
 def skip_processed(log: DataFrame, guards: DataFrame) -> DataFrame:
     """Drop records at or below their partition's guard; keep the rest."""
-    joined = log.join(guards, list(PART), "left")
+    joined = log.join(broadcast_small(guards), list(PART), "left")
     return (joined.filter(F.col("guard").isNull()
                           | (F.col("offset") > F.col("guard")))
             .select(*log.columns))
@@ -183,7 +184,7 @@ def deliver(log: DataFrame, starts: DataFrame, consumer: str,
     own = starts.filter(F.col("consumer") == consumer).select(
         *PART, "start_offset")
     kept = (log.filter(F.col("value").isNotNull())
-            .join(own, list(PART), "left")
+            .join(broadcast_small(own), list(PART), "left")
             .filter(F.col("start_offset").isNull()
                     | (F.col("offset") >= F.col("start_offset"))))
     handle = handler or (lambda value: value)
@@ -206,18 +207,22 @@ def delivery_totals(log: DataFrame, ledger: DataFrame,
     would deliver (records, partitions, first and last arrival)."""
     starts = ingest_starts(ledger, bounds, False)
     consumers = ledger.select("consumer").distinct()
+    marks = broadcast_small(starts.groupBy(*PART).agg(
+        F.collect_set("start_offset").alias("marks")))
     records = (log.filter(F.col("value").isNotNull())
                .select(*PART, "offset", "timestamp")
                .dropDuplicates([*PART, "offset"]))
-    per_partition = records.select(*PART).distinct()
-    pairs = consumers.crossJoin(per_partition)
-    with_start = pairs.join(starts, list(KEYS), "left")
-    got = (records.join(with_start, list(PART))
-           .filter(F.col("start_offset").isNull()
-                   | (F.col("offset") >= F.col("start_offset"))))
-    totals = got.groupBy("consumer", "topic", "partition").agg(
+    # Records between two neighbouring start offsets reach the same consumers.
+    reached = F.array_max(F.filter("marks", lambda m: m <= F.col("offset")))
+    steps = records.join(marks, list(PART), "left").groupBy(
+        *PART, reached.alias("reached")).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"))
+    got = (consumers.crossJoin(steps).join(starts, list(KEYS), "left")
+           .filter(F.col("start_offset").isNull()
+                   | (F.col("reached") >= F.col("start_offset"))))
+    totals = got.groupBy("consumer", "topic", "partition").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
     per_topic = totals.groupBy("consumer", "topic").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("partitions"),
         F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"))

@@ -17,23 +17,33 @@ from meterline.operators import usage as U
 
 
 def event_time_bills(stream: DataFrame, lateness: str = "10 minutes",
-                     width: str = "300 seconds",
+                     width_ms: int = 300_000, ahead_ms: int = 600_000,
                      sep: str = KEY_SEPARATOR) -> DataFrame:
-    """A streaming aggregation of bills per event-time window and key."""
+    """A streaming aggregation of bills per event-time window and key.
+
+    A time more than ``ahead_ms`` after the record's arrival is a wrong clock.
+    Such records follow their arrival through the watermark and get rows of
+    their own for the window they claim, one for each window of arrival.
+    """
     parsed = U.parse_usage_records(stream, keep=("arrival_ms", "ts_missing"))
-    timed = parsed.withColumn(
-        "event_time", F.timestamp_millis(
-            F.when(F.col("ts_missing"), F.col("arrival_ms"))
-            .otherwise(F.col("event_ms"))))
-    t_ms = F.unix_millis("event_time")
+    arrival = F.col("arrival_ms")
+    t = F.when(F.col("ts_missing"), arrival).otherwise(F.col("event_ms"))
+    ahead = t > arrival + ahead_ms
+    timed = parsed.select(
+        "usage_key", "video", "audio", t.alias("t"),
+        F.when(ahead, t - F.pmod(t, F.lit(width_ms))).alias("claimed_ms"),
+        F.timestamp_millis(F.when(ahead, arrival).otherwise(t)).alias("event_time"))
     totals = (timed.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", width).alias("w"), "usage_key")
+              .groupBy(F.window("event_time", f"{width_ms} milliseconds").alias("w"),
+                       "claimed_ms", "usage_key")
               .agg(F.count(F.lit(1)).alias("count"),
-                   F.max(t_ms).alias("end_time"), F.min(t_ms).alias("start_time"),
+                   F.max("t").alias("end_time"), F.min("t").alias("start_time"),
                    F.sum(F.col("video").cast("bigint")).alias("video_count"),
                    F.sum(F.col("audio").cast("bigint")).alias("audio_count")))
+    start = F.coalesce(F.timestamp_millis("claimed_ms"), F.col("w.start"))
+    end = F.coalesce(F.timestamp_millis(F.col("claimed_ms") + width_ms), F.col("w.end"))
     return totals.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        start.alias("window_start"), end.alias("window_end"),
         "usage_key", key_app("usage_key", sep).alias("app_id"),
         key_profile("usage_key", sep).alias("profile"),
         "count", "end_time", "start_time", "video_count", "audio_count")

@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from meterline.operators import reports as P
 from meterline.operators import usage as U
 from meterline.plans import streams
 from meterline.schemas import LOG_SCHEMA
@@ -90,3 +91,20 @@ def test_progress_report(spark, landed, scratch):
     assert sum(r.billed_records for r in rows) == billed
     assert rows[-1].open_batches >= 1
     assert all(a.watermark <= b.watermark for a, b in zip(rows, rows[1:]))
+
+
+def test_wrong_clock_closes_no_window(spark, scratch):
+    rows = [("media.usage", 0, i, b"k", _record(7 * i + 1).replace(
+                b"2026-", b"2099-" if i == 3 else b"2026-"), T0 + dt.timedelta(minutes=5 * i), None)
+            for i in range(30)]
+    for part in range(3):
+        spark.createDataFrame(rows[part * 10:part * 10 + 10], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/landed")
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/landed")
+    want = P.event_time_windows(U.parse_usage_records(
+        log, keep=("arrival_ms", "ts_missing"))).collect()
+    got = streams.event_time_usage_stream(spark, f"{scratch}/landed", pattern="part-*.parquet",
+                                          target=scratch).collect()
+    closed = max(r.window_end for r in got if r.window_end.year < 2099)
+    assert closed > T0 + dt.timedelta(hours=1)
+    assert_same_rows(got, [r for r in want if r.window_end <= closed or r.window_end.year == 2099])
