@@ -111,6 +111,15 @@ def fit_sentence_model(docs: DataFrame, text_column: str = "text", label_column:
     index = {w: i for i, w in enumerate(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, list[int]] = {}
+
+        def known(word: str) -> list[int]:
+            if word not in seen:
+                if len(seen) > _MEMO:
+                    seen.clear()
+                seen[word] = [index[f] for f in _features(word) if f in index]
+            return seen[word]
+
         for batch in slices(batches, "text"):
             bags = []
             for text in batch.column("text").to_pylist():
@@ -119,14 +128,17 @@ def fit_sentence_model(docs: DataFrame, text_column: str = "text", label_column:
                     if m[0][0] in ".!?\n":
                         sentence += 1
                     else:
-                        bag += [sentence * VOCABULARY + index[f] for f in _features(m[0])
-                                if f in index]
+                        bag += [sentence * VOCABULARY + i for i in known(m[0])]
                 bags.append(bag)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array(bags, pa.list_(pa.int64()))], ["label", "bag"])
-
-    sample = docs.orderBy("seed").limit(TRAINING_DOCUMENTS)
-    rows = sample.mapInArrow(run, "label int, bag array<long>").toArrow()
+                [batch.column("seed"), batch.column("label"), pa.array(bags, pa.list_(pa.int64()))],
+                ["seed", "label", "bag"])
+
+    # A limit ends in one task, so it is set on seeds and on bags, never on texts.
+    last = docs.select("seed").orderBy("seed").limit(TRAINING_DOCUMENTS).agg(F.max("seed")).first()
+    rows = (docs.where(F.col("seed") <= last[0])
+            .mapInArrow(run, "seed long, label int, bag array<long>")
+            .orderBy("seed").limit(TRAINING_DOCUMENTS).toArrow())
     label = rows.column("label").to_numpy()
     bags = rows.column("bag").combine_chunks()
     sizes = np.diff(bags.offsets.to_numpy())
