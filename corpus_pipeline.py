@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontaminate, exact_dedup, near_dedup, packing, queries, toxicity
+from meterline.llm import decontaminate, exact_dedup, near_dedup, queries, toxicity
 from meterline.llm.storage import stored
 from meterline.session import read_table
 
@@ -37,8 +37,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the bytes of the documents, each with an end mark, out to training sequences."""
-    return packing.pack_documents(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    """Deal the tokens of the documents, each with an end id, out to training sequences."""
+    return queries.pack_tokens(docs)
 
 
 STAGES = [

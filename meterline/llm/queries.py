@@ -21,6 +21,7 @@ from meterline.llm import (
     toxicity,
     url_filter,
 )
+from meterline.llm.storage import stored
 from meterline.session import read_table, run_dir
 
 #: Which addresses may enter the corpus.
@@ -106,8 +107,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("predicted", (F.col("score") >= REJECT).cast("int"))
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Documents dealt out to training sequences by the token ids that token files hold."""
+    counts = token_files.count_tokens(docs, token_files.default_tokenizer_file())
+    return packing.pack_documents(stored(counts, "token-counts"), F.col("n_tokens"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each piece of a document: its place in a training sequence.  Tokens are UTF-8
-    bytes and an end mark, as byte-level models read them."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"),
-                                  F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    """One row for each piece of a document: its place in a training sequence."""
+    return pack_tokens(read_table(spark, data_dir, "documents"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,16 +25,17 @@ from meterline.llm.words import slices
 END_ID = 0
 #: Tokens in a row; a longer document has a row of its own.
 ROW_IDS = 1 << 20
-_MEMO = 200_000
+_LONG = 1 << 18
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CHUNKS = "doc_ids array<long>, lengths array<long>, blocks array<binary>, part int, start long"
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file, looking frequent words up.
+    """Encodes texts with a ``tokenizers`` file; names of special tokens are ordinary text.
 
-    A byte-level tokenizer that splits before single spaces gives each such piece the same ids
-    wherever it stands, so pieces are encoded once.  Other tokenizers, and texts in which white
-    space stands next to a space, are encoded whole.
+    If the file is plain byte-level BPE whose ids follow the order of the merges, ``tiktoken``
+    gives the same ids several times faster.  Its search gives up in very long white space, so
+    ``tokenizers`` encodes long texts, and all texts if the file is of another kind.
     """
 
     def __init__(self, path: str) -> None:
@@ -41,28 +43,59 @@ class TextEncoder:
             text = file.read()
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.encode_special_tokens = True
-        parts = json.loads(text)
-        split = parts.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
-                         and split.get("use_regex", True) and not parts.get("normalizer"))
-        self.memo: dict[str, bytes] = {}
+        ranks = _byte_ranks(json.loads(text))
+        self.fast = ranks and tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                                special_tokens={})
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(self, text: str) -> list[int]:
+        if self.fast and len(text) <= _LONG:
+            return self.fast.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str) -> np.ndarray:
-        if not self.by_piece or re.search(r"\s \s|  ", text):
-            return np.frombuffer(self._ids([text])[0], "<u4")
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        memo = self.memo
-        new = [p for p in dict.fromkeys(pieces) if p not in memo]
-        if new:
-            if len(memo) > _MEMO:
-                memo.clear()
-                new = list(dict.fromkeys(pieces))
-            memo.update(zip(new, self._ids(new), strict=True))
-        return np.frombuffer(b"".join([memo[p] for p in pieces]), "<u4")
+        return np.array(self.ids(text), "<u4")
+
+
+def _byte_ranks(parts: dict) -> dict[bytes, int] | None:
+    """The ids by their bytes, if lowest id first merges texts just as the file's merges do."""
+    model, split = parts["model"], parts.get("pre_tokenizer") or {}
+    if (model.get("type") != "BPE" or split.get("type") != "ByteLevel"
+            or split.get("add_prefix_space") or not split.get("use_regex", True)
+            or any(parts.get(k) for k in ("normalizer", "truncation", "padding"))
+            or any(model.get(k) for k in ("dropout", "continuing_subword_prefix",
+                                          "end_of_word_suffix", "ignore_merges"))
+            or not all(t["special"] for t in parts.get("added_tokens", []))):
+        return None
+    vocab = model["vocab"]
+    merged = [vocab["".join(m).replace(" ", "")] for m in model["merges"]]
+    # Bytes that do not print are written as the characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    values = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    if merged != list(range(256, len(vocab))) or {vocab.get(c) for c in values} != set(range(256)):
+        return None
+    return {bytes(values[c] for c in token): i for token, i in vocab.items()}
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a process."""
+    return TextEncoder(path)
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """``doc_id`` and ``n_tokens``: the ids that token files hold for each row, with the end id."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_file)
+        for batch in slices(batches, "text"):
+            counts = [len(encoder.ids(t or "")) + 1 for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    return texts.mapInArrow(run, f"doc_id {texts.dtypes[0][1]}, n_tokens long")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column: str = "doc_id",
@@ -79,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
         .withColumn("part", F.spark_partition_id())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         names = [c.split()[0] for c in _CHUNKS.split(", ")]
         kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.int32(),
                  pa.int64()]

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from meterline.llm import (
     decontaminate,
     exact_dedup,
@@ -17,6 +19,7 @@ from meterline.llm import (
     quality,
     secret_scan,
     substring_dedup,
+    token_files,
     toxicity,
     url_filter,
 )
@@ -221,6 +224,28 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty, F.length("text")).count() == 0
 
 
+def test_packed_lengths_are_those_of_the_token_files(spark, docs, scratch):
+    path = token_files.default_tokenizer_file()
+    token_files.write_token_files(docs, f"{scratch}/ids", path)
+    written = token_files.read_token_files(spark, f"{scratch}/ids").collect()
+    packed = corpus_pipeline.pack(spark, docs, "").groupBy("doc_id").agg(F.sum("n_tokens").alias("n"))
+    expected = Counter()
+    for r in written:
+        expected[r.doc_id] += r.n_tokens
+    assert {r.doc_id: r.n for r in packed.collect()} == expected
+
+
+def test_encoder_gives_the_ids_of_its_file():
+    path = token_files.default_tokenizer_file()
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    encoder = token_files.TextEncoder(path)
+    for text in (*_texts(), "a  b \n c\n\n d ", "it's 12345 <|endoftext|>!",
+                 "\u4e2d\u6587 \U0001f600\0 x", " " * (1 << 18), " " * 2_000_000 + "x"):
+        assert encoder.encode(text or "").tolist() == \
+            plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_toxic_sentences(spark, docs, empty):
     rng = random.Random(4)
     rows = []
