@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from meterline.llm.words import column_bytes, mix, slices, word_hashes
 
 MASKS = ("11111", "1101011", "110010011", "1010010101", "10001100011")
+#: Lighter masks, each with the most words of an item that needs it.
+SHORT_MASKS = {"11011": 10, "1111": 10, "1101": 5, "111": 5, "11": 2, "1": 1}
 BLOCK_BYTES = 16 << 20
 MIN_WORDS = 13
 PERCENT = 80
@@ -43,12 +45,16 @@ class PassageFinder:
         self.ids = [i for i, _ in items]
         self.words, self.bounds = word_hashes([t.encode().lower() for _, t in items])
         self.min_words, self.percent = min_words, percent
+        sizes = np.diff(self.bounds)
+        self.masks = [*MASKS, *(m for m, most in SHORT_MASKS.items()
+                                if ((sizes >= len(m)) & (sizes <= most)).any())]
         seeds, places = [], []
         for a, b in zip(self.bounds, self.bounds[1:], strict=False):
-            for mask in MASKS:
-                found = _seeds(self.words[a:b], mask)
-                seeds.append(found)
-                places.append(np.arange(a, a + len(found)))
+            for mask in self.masks:
+                if b - a <= SHORT_MASKS.get(mask, b - a):
+                    found = _seeds(self.words[a:b], mask)
+                    seeds.append(found)
+                    places.append(np.arange(a, a + len(found)))
         seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
@@ -59,7 +65,7 @@ class PassageFinder:
     def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, equal words) for each passage in the texts."""
         shifts, items, texts = [], [], []
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = _seeds(words, mask)
             at = np.flatnonzero(self.present[seeds >> np.uint64(64 - _FILTER_BITS)])
             first = np.searchsorted(self.seeds, seeds[at])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -175,6 +176,19 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length_are_found():
+    for size in range(1, 15):
+        item = [f"q{k}" for k in range(size)]
+        span = min(size, 13)
+        texts = []
+        for changed in combinations(range(span), span - -(-80 * span // 100)):
+            words = ["other" if k in changed else w for k, w in enumerate(item[:span])]
+            texts.append(" ".join(["before", *words, "after"]).encode())
+        finder = decontaminate.PassageFinder([(1, " ".join(item))], 13, 80)
+        found = {text for text, *_ in finder.find(*word_hashes(texts))}
+        assert found == set(range(len(texts))), size
+
+
 def test_coded_ids_round_trip():
     rng = np.random.default_rng(0)
     for ids in (np.zeros(0, int), np.zeros(5000, int), rng.integers(0, 2**24 - 1, 3000),
