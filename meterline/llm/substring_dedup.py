@@ -41,9 +41,9 @@ def recompress(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(ROUNDS):
         starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
         lengths = np.diff(starts, append=len(names))
-        low, high = low[starts], high[starts + lengths - 1]
-        every = np.ones(len(starts), bool)
-        low, high = _decided(low, high, every, every)
+        # A run ends where the next symbol differs; how far the next run goes does not matter.
+        low = np.concatenate(([-_FAR], low[starts[1:] - 1]))
+        high = np.concatenate((high[starts[1:]], [_FAR]))
         names = np.where(lengths > 1, mix(names[starts] + lengths.astype(np.uint64)), names[starts])
 
         first = (mix(names + np.uint64(k)) & np.uint64(1)).astype(bool)

@@ -156,6 +156,22 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_equal_windows_have_equal_symbols_wherever_they_stand():
+    rng = np.random.default_rng(6)
+    for size in (7, 20, 35):
+        seen = {}
+        for _ in range(150):
+            passage = np.repeat(rng.integers(1, 9, size), rng.integers(1, 4, size))[:size]
+            for _ in range(4):
+                # The passage begins and ends inside runs of different lengths.
+                text = np.concatenate((
+                    rng.integers(1, 9, 5), np.repeat(passage[0], rng.integers(0, 4)), passage,
+                    np.repeat(passage[-1], rng.integers(0, 4)), rng.integers(1, 9, 5)))
+                found, _ = substring_dedup.window_symbols(text.astype(np.uint64), size)
+                for k, symbol in enumerate(found.tolist()):
+                    assert seen.setdefault(tuple(text[k:k + size].tolist()), symbol) == symbol
+
+
 def test_benchmark_passages(spark, docs, empty):
     rng = random.Random(2)
     items = [" ".join(f"q{rng.randrange(500)}" for _ in range(20)) for _ in range(10)]
