@@ -1,13 +1,13 @@
 """Packing of documents into training sequences of several permitted lengths.
 
 Best fit over variable capacities: longest pieces first, each goes to the open sequence that it
-fills best.  If none has room, a new sequence gets the length whose price for the tokens it will
-probably hold is least.  At the end each sequence shrinks to the shortest length that holds it.
+fills best.  If none has room, a new sequence gets the length whose price is least for the tokens
+that the remaining pieces can fill it with.  At the end each sequence shrinks to the shortest length that holds it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
 import pandas as pd
@@ -21,29 +21,37 @@ OVERHEAD = 64
 SHARD = 100_000
 
 
+def _filled(free: int, pieces: list[int], n: int) -> int:
+    """Tokens of ``free`` that the first ``n`` of the ascending pieces fill, largest first."""
+    rest = free
+    while (n := bisect_right(pieces, rest, 0, n) - 1) >= 0 and pieces[n]:
+        rest -= pieces[n]
+    return free - rest
+
+
 def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
                  overhead: int = OVERHEAD) -> tuple[list[int], list[int], list[int]]:
     """Sequence number and offset of each piece, and the length of each sequence."""
     sizes = sorted(capacities)
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    left = sum(lengths)
+    ascending = sorted(lengths)
     room: list[tuple[int, int]] = []
     filled, limits = [], []
     bins, offsets = [0] * len(lengths), [0] * len(lengths)
-    for i in order:
+    for done, i in enumerate(order, 1):
         n = lengths[i]
         k = bisect_left(room, (n, -1))
         if k < len(room):
             free, b = room.pop(k)
         else:
-            free = min((c for c in sizes if c >= n),
-                       key=lambda c: ((c + overhead) / max(1, min(c, left)), c))
+            left = len(lengths) - done
+            free = min((((c + overhead) / max(1, n + _filled(c - n, ascending, left)), c)
+                        for c in sizes if c >= n))[1]
             b = len(filled)
             filled.append(0)
             limits.append(free)
         bins[i], offsets[i] = b, filled[b]
         filled[b] += n
-        left -= n
         if free > n:
             insort(room, (free - n, b))
     return bins, offsets, [next(c for c in sizes if c >= n) for n in filled]

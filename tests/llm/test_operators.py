@@ -254,6 +254,12 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty, F.length("text")).count() == 0
 
 
+def test_new_sequences_get_the_length_that_pieces_can_fill():
+    bins, offsets, sizes = packing.pack_lengths([4000, 2100, 2100, 2100])
+    assert (bins, offsets, sizes) == ([0, 1, 1, 1], [0, 0, 2100, 4200], [4096, 8192])
+    assert packing.pack_lengths([0, 0, 500])[2] == [512]
+
+
 def test_packed_lengths_are_those_of_the_token_files(spark, docs, scratch):
     path = token_files.default_tokenizer_file()
     token_files.write_token_files(docs, f"{scratch}/ids", path)
