@@ -6,13 +6,17 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import (
     decontaminate,
     exact_dedup,
+    fill_in_middle,
     near_dedup,
+    near_vectors,
     packing,
     quality,
     secret_scan,
@@ -20,6 +24,7 @@ from meterline.llm import (
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from meterline.llm.storage import stored
 from meterline.session import read_table, run_dir
@@ -116,3 +121,29 @@ def pack_tokens(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each piece of a document: its place in a training sequence."""
     return pack_tokens(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as eight code digits, its error, and the error of all vectors of its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    numbers = ",".join(map(str, books.ravel().tolist()))
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a training text whose middle part comes last, and the document made
+    from it again, as checksums."""
+    texts = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
