@@ -158,21 +158,30 @@ def _shared(diffs: list[np.ndarray]) -> np.ndarray:
 def _links_within(stars: DataFrame, compared: DataFrame, links: DataFrame,
                   percent: int) -> DataFrame:
     """Links (u, v) between members of larger buckets that are in different groups so far;
-    one for each two groups that a block shows to be one."""
+    one for each two groups that a block shows to be one.
+
+    Most members of a bucket are in one group already.  They are not compared with each other:
+    each goes to one block, and only the others meet all blocks.
+    """
     stars = stars.where("onward").select("bucket", "centre", "member")
-    best = (stars.join(compared.select("centre", "member", "linked"), ["centre", "member"])
-            .groupBy("bucket", "centre").agg(F.sum(F.col("linked").cast("long")).alias("n"))
+    linked = compared.where("linked").groupBy("centre").agg(F.count(F.lit(1)).alias("n"))
+    best = (stars.select("bucket", "centre").distinct().join(linked, "centre", "left")
             .groupBy("bucket").agg(F.max_by("centre", F.struct("n", "centre")).alias("centre")))
     members = (stars.join(best, ["bucket", "centre"]).select("centre", "member").distinct()
                .join(links.withColumnRenamed("vertex", "member"), "member", "left")
                .withColumn("root", F.coalesce("root", "member")))
-    blocks = members.groupBy("centre").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.min("root").alias("a"),
-        F.max("root").alias("b")).where("a < b").select("centre", "blocks")
-    block = F.pmod(F.xxhash64("member"), "blocks")
+    blocks = (members.groupBy("centre", "root").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("centre").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
+                                     F.max("n").alias("most"), F.sum("n").alias("n"))
+              .where("n > most").select("centre", "main", F.ceil(F.col("most") / BLOCK).alias("mains"),
+                                        F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("others")))
+    is_main, spread = F.col("root") == F.col("main"), F.xxhash64("member")
+    block = F.when(is_main, F.col("others") + F.pmod(spread, "mains")) \
+        .otherwise(F.pmod(spread, "others"))
+    last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
     dealt = (members.join(blocks, "centre").join(compared.drop("linked"), ["centre", "member"])
              .withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
              .withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other"))
              .select("centre", "low", "high", "root", "size", "centre_size", "lost", "diff"))
