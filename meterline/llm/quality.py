@@ -44,8 +44,10 @@ _CLASS = _classes()
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` without the text but with its ``STATISTICS`` as doubles, over the whole text.
 
-    Shares are of bytes or words; null and blank texts have zeros.
+    Shares are of bytes or words; null and blank texts have zeros.  Columns that already have
+    the name of a statistic are replaced.
     """
+    docs = docs.drop(*STATISTICS)
     others = [c for c in docs.columns if c != text_column]
     schema = docs.select(*others, *[F.lit(0.0).alias(c) for c in STATISTICS]).schema
 

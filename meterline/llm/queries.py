@@ -60,10 +60,21 @@ def token_files_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Texts of at most ``rows`` labelled documents, picked by a hash of their ids.
+
+    Labels (``doc_id`` and ``label``) are picked before they meet the texts, so that the few
+    ids go to all tasks and no text is shuffled.
+    """
+    picked = labels.where("label is not null").orderBy(F.xxhash64("doc_id")).limit(rows)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"),
+                  "labelled-texts")
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.SentenceModel:
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     return toxicity.fit_sentence_model(
-        docs.select("doc_id", "text").join(labels, "doc_id").where(fold(3) != 1))
+        labelled_texts(docs, labels.where(fold(3) != 1), toxicity.TRAINING_DOCUMENTS))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    known = docs.join(labels, "doc_id").where(fold(4) != 2)
+    known = labelled_texts(docs, labels.where(fold(4) != 2), quality.TRAINING_DOCUMENTS)
     model = quality.fit_rule_ensemble(quality.text_statistics(known))
     return quality.text_statistics(docs).select(
         "doc_id", (fold(4) == 2).alias("held_out"), model.score().alias("score")) \

@@ -170,11 +170,14 @@ def _fit(word: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np
     return theta[:-1], theta[-1]
 
 
-def score_toxicity(docs: DataFrame, model: SentenceModel, text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: SentenceModel, text_column: str = "text",
+                   score_column: str = "score", sentences_column: str = "sentences") -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``sentences``: start, end and score, in code points,
-    of those more likely toxic than not.  Null and empty texts score 0."""
+    of those more likely toxic than not.  Null and empty texts score 0.  Columns that already
+    have these names are replaced; give other names to keep them."""
+    docs = docs.drop(score_column, sentences_column)
     schema = docs.withColumns({
-        "score": F.lit(0.0), "sentences": F.lit(None).cast(
+        score_column: F.lit(0.0), sentences_column: F.lit(None).cast(
             "array<struct<start:int,end:int,score:double>>")}).schema
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
@@ -189,6 +192,6 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, text_column: str = "te
                                 in zip(found, chances, strict=True) if p >= 0.5])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores, pa.float64()), pa.array(located, kind)],
-                [*batch.schema.names, "score", "sentences"])
+                [*batch.schema.names, score_column, sentences_column])
 
     return docs.mapInArrow(run, schema)

@@ -116,25 +116,30 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_large_group_of_near_copies(spark):
+@pytest.mark.parametrize(("members", "width", "block"), [(150, 2, 1024), (3000, 5, 200)])
+def test_large_group_of_near_copies(spark, monkeypatch, members, width, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng = random.Random(3)
     base = [f"v{i}" for i in range(120)]
     texts = []
-    for _ in range(150):
+    for _ in range(members):
         words = list(base)
-        for _ in range(rng.randrange(12)):
+        for _ in range(rng.randrange(12 if width == 2 else 7)):
             words[rng.randrange(120)] = f"n{rng.randrange(40)}"
         texts.append(" ".join(words))
-    sets = [set(zip(t.split(), t.split()[1:], strict=False)) for t in texts]
-    root = list(range(150))
-    for a in range(150):
-        for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                x, y = sorted((root[a], root[b]))
-                root = [x if r == y else r for r in root]
+    sets = [set(zip(*(t.split()[k:] for k in range(width)), strict=False)) for t in texts]
+    number = {x: i for i, x in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((members, len(number)), np.float32)
+    for row, found in zip(has, sets, strict=True):
+        row[[number[x] for x in found]] = 1
+    both, size = has @ has.T, has.sum(axis=1)
+    linked = 100 * both >= 80 * (size[:, None] + size - both)
+    root = np.arange(members)
+    while (lower := np.where(linked, root, members).min(axis=1)).tolist() != root.tolist():
+        root = lower
     found = near_dedup.near_duplicates(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2)
-    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=width)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root.tolist()))
 
 
 def test_components(spark):
@@ -296,6 +301,8 @@ def test_toxic_sentences(spark, docs, empty):
         assert (r.score >= 0.7) == (r.label == 1)
         assert all("vile" in r.text[s.start:s.end] for s in r.sentences)
     assert toxicity.score_toxicity(docs, model).count() == docs.count()
+    clashing = docs.withColumn("score", F.lit("x")).withColumn("sentences", F.lit(1))
+    assert toxicity.score_toxicity(clashing, model).agg(F.max("score")).first()[0] < 0.7
     assert toxicity.fit_sentence_model(empty).weights == {}
 
 
@@ -308,6 +315,8 @@ def test_quality_rules(spark, docs, empty):
         assert (r.score >= 0.7) == (r.label == 1)
     assert quality.text_statistics(docs).where(model.score().between(0, 1)).count() == docs.count()
     assert quality.fit_rule_ensemble(quality.text_statistics(empty)).weights == []
+    clashing = quality.text_statistics(docs.withColumn("digits", F.lit("x")))
+    assert sorted(clashing.columns) == sorted(quality.text_statistics(docs).columns)
 
 
 def test_long_words_are_hashed_whole():
