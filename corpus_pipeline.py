@@ -17,8 +17,9 @@ from meterline.session import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
     model = queries.toxicity_model(spark, docs, sf_dir)
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < queries.REJECT) \
-        .select(*docs.columns)
+    scored = toxicity.score_toxicity(docs, model, score_column="__toxicity",
+                                     sentences_column="__toxic_sentences")
+    return scored.where(F.col("__toxicity") < queries.REJECT).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
