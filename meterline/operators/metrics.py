@@ -51,8 +51,18 @@ def push_payloads(points: DataFrame, max_points: int = 500,
             .select("batch_id", "payload"))
 
 
-def payload_points(payloads: DataFrame) -> DataFrame:
-    """The distinct points held by JSON array payloads."""
+def _inside(payloads: DataFrame) -> DataFrame:
     kind = ("array<struct<endpoint string, metric string, timestamp bigint, step int, "
             "value bigint, counterType string, tags string>>")
-    return payloads.select(F.inline(F.from_json("payload", kind))).distinct()
+    return payloads.select(F.inline(F.from_json("payload", kind)))
+
+
+def payload_points(payloads: DataFrame) -> DataFrame:
+    """The distinct points held by JSON array payloads."""
+    return _inside(payloads).distinct()
+
+
+def point_deliveries(payloads: DataFrame) -> DataFrame:
+    """``payload_points`` with the number of payloads that hold each point."""
+    points = _inside(payloads)
+    return points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("deliveries"))

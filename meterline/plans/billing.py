@@ -15,7 +15,7 @@ from meterline.operators import usage as U
 from meterline.plans.common import usage_log
 from meterline.session import run_dir
 from meterline.sinks import tables as T
-from meterline.sinks.metrics import RefusesFirst, Transport, deliver_payloads, store_payloads
+from meterline.sinks.metrics import Transport, deliver_once, deliver_payloads, store_payloads
 
 REPORT_EXTRAS = ("arrival_ms", "ts_missing", "timestamp")
 
@@ -148,13 +148,12 @@ def metric_push_payloads(spark: SparkSession, data_dir: str,
 
 
 def metric_delivery_job(spark: SparkSession, data_dir: str,
-                        transport: Callable[[], Transport] = RefusesFirst,
+                        transport: Callable[[], Transport],
                         target: str | None = None) -> DataFrame:
     """Deliver all metric points, stamped in seconds, and return the distinct
     points of the payloads that were accepted.
 
-    ``transport`` makes a task's connection.  The default is a rehearsal: an
-    endpoint that turns every payload down once.
+    ``transport`` makes a task's connection.
     """
     target = target or run_dir(spark, "metric-delivery")
     points = M.in_seconds(M.metric_points(_bills(spark, data_dir)))
@@ -163,6 +162,19 @@ def metric_delivery_job(spark: SparkSession, data_dir: str,
     return M.payload_points(spark.read.parquet(target))
 
 
+def metric_outbox_job(spark: SparkSession, data_dir: str, transport: Callable[[], Transport],
+                      target: str | None = None, most_waves: int | None = None) -> DataFrame:
+    """Deliver the metric points, stamped in seconds, that ``target`` has no receipt for.
+
+    Returns all points accepted so far and the number of payloads that held each.  Run again
+    with the same ``target`` to go on after a stop.
+    """
+    target = target or run_dir(spark, "metric-outbox")
+    deliver_once(M.in_seconds(M.metric_points(_bills(spark, data_dir))), target, transport,
+                 most_waves=most_waves, batch_length=300)
+    return M.point_deliveries(spark.read.schema("batch_id bigint, payload string").parquet(target))
+
+
 def app_batch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed usage per batch, app and profile."""
     return P.bill_totals(_bills(spark, data_dir), "batch_id", "app_id", "profile")

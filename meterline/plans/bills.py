@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.operators import bills as B
-from meterline.plans.common import table
+from meterline.operators import usage as U
+from meterline.plans.common import table, usage_log
 from meterline.session import run_dir
 from meterline.sinks import tables as T
 
@@ -34,3 +36,28 @@ def stored_bill_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per app of the stored bills, replays removed."""
     return B.daily_stored_totals(
         B.dedup_bill_history(table(spark, data_dir, "bill_history")))
+
+
+def load_bill_store(spark: SparkSession, store: str, history: DataFrame, bills: DataFrame) -> None:
+    """Start a bill store with ``history`` if there is none, and add the ``bills`` that it lacks.
+
+    New bills are numbered onward from the greatest id, in the order of batch and usage key;
+    the batch tells them from history.  A second load of the same bills adds nothing.
+    """
+    columns = [*B.STORED_COLUMNS, "batch_id"]
+    if not T.table_exists(spark, store):
+        T.append_by_id(history.select(*B.STORED_COLUMNS, F.lit(None).cast("bigint").alias("batch_id")),
+                       store)
+    stored = spark.read.parquet(store)
+    new = bills.join(stored.select("batch_id", "room_id"), ["batch_id", "room_id"], "left_anti")
+    last = stored.agg(F.max("id")).first()[0] or 0
+    T.append_by_id(T.numbered(new, run_dir(spark, "new-bills"), "batch_id", "room_id", after=last)
+                   .select(*columns), store)
+
+
+def bill_store_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Old and new bills in one store, each with the id by which ``lookup_bills`` finds it."""
+    target = target or run_dir(spark, "bill-store")
+    bills = U.batch_bills(U.parse_usage_records(usage_log(spark, data_dir)))
+    load_bill_store(spark, target, table(spark, data_dir, "bill_history"), bills)
+    return spark.read.parquet(target).select(*B.STORED_COLUMNS)

@@ -11,6 +11,7 @@ from meterline.plans.common import usage_log
 from meterline.session import run_dir
 from meterline.sinks import tables as T
 from meterline.sources import log as S
+from meterline.sources.log_store import BLOCK_SIZE, write_log_store
 
 TOPICS = ("media.usage", "media.usage.edge")
 
@@ -169,3 +170,10 @@ def handler_error_split(spark: SparkSession, data_dir: str,
     """Read each payload's appId with a handler that may fail per record."""
     return H.apply_python_handler(_received(spark, data_dir, consumer),
                                   H.json_member_handler("appId"))
+
+
+def indexed_log_store(spark: SparkSession, data_dir: str, target: str | None = None,
+                      block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Store the log in blocks of offsets without landed copies; returns the index."""
+    return write_log_store(usage_log(spark, data_dir), target or run_dir(spark, "log-store"),
+                           block_size)

@@ -5,26 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterline.operators.metrics import payload_points, push_payloads
+from meterline.sinks.tables import table_exists
 
 Transport = Callable[[str], bool]
 """Takes one payload and says whether the endpoint accepted it."""
 
 
-class RefusesFirst:
-    """A rehearsal endpoint: turns down the first attempt of every payload."""
-
-    def __init__(self) -> None:
-        self.waiting: set[str] = set()
-
-    def __call__(self, payload: str) -> bool:
-        if payload in self.waiting:
-            self.waiting.remove(payload)
-            return True
-        self.waiting.add(payload)
-        return False
-
-
 def deliver_payloads(payloads: DataFrame, connect: Callable[[], Transport],
                      attempts: int = 10) -> DataFrame:
     """The payloads, each handed to a transport until accepted.
@@ -46,6 +37,36 @@ def deliver_payloads(payloads: DataFrame, connect: Callable[[], Transport],
     return sent.mapInArrow(send, sent.schema)
 
 
+def deliver_once(points: DataFrame, receipts: str, connect: Callable[[], Transport],
+                 waves: int = 8, most_waves: int | None = None, batch_length: int = 300_000) -> int:
+    """Send the points that no accepted payload holds yet; returns the number of waves sent.
+
+    Payloads leave in waves: first one point alone, which shows whether the endpoint takes
+    anything, then the others in ``waves`` parts.  After each wave, what was accepted is appended
+    to the table ``receipts`` (``batch_id``, ``payload``).  A run that stops, by a failure or after
+    ``most_waves``, is thus continued by the next, and only the payloads of a wave that was cut off
+    can reach the endpoint again.  A point whose value has changed is sent like a new one.
+    """
+    spark = points.sparkSession
+    if table_exists(spark, receipts):
+        points = points.join(payload_points(spark.read.parquet(receipts)), points.columns,
+                             "left_anti")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = points.orderBy("timestamp", "tags").first()
+        if first is None:
+            return 0
+        is_first = (F.col("timestamp") == first.timestamp) & (F.col("tags") == first.tags)
+        wave = F.pmod(F.xxhash64("tags"), F.lit(waves))
+        due = [is_first, *(~is_first & (wave == k) for k in range(waves))][:most_waves]
+        for chosen in due:
+            payloads = push_payloads(points.where(chosen), batch_length=batch_length)
+            store_payloads(deliver_payloads(payloads, connect), receipts)
+        return len(due)
+    finally:
+        points.unpersist()
+
+
 def store_payloads(payloads: DataFrame, path: str) -> None:
     """Deliver payloads by appending them to a folder table.
 

@@ -35,7 +35,7 @@ def write_partitions(df: DataFrame, path: str, *by: str) -> None:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False only if there is nothing at ``path``; any other failure is raised."""
     try:
-        spark.read.parquet(path)
+        spark.read.schema("any int").parquet(path)  # a schema spares reading one from the files
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return False
@@ -84,3 +84,31 @@ def next_run_id(spark: SparkSession, ledger_path: str) -> int:
         return 0
     last = read_ledger(spark, ledger_path).agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1
+
+
+def append_by_id(df: DataFrame, path: str, id_column: str = "id") -> None:
+    """Append rows in files that hold a range of ids each, in order, with Bloom filters, so that
+    a lookup skips the files and row groups without its ids."""
+    (df.repartitionByRange(id_column).sortWithinPartitions(id_column).write.mode("append")
+     .option(f"parquet.bloom.filter.enabled#{id_column}", "true").parquet(path))
+
+
+def numbered(df: DataFrame, aside: str, *order: str, name: str = "id", after: int = 0) -> DataFrame:
+    """``df`` with the rank of each row in ``order``, counted from ``after`` + 1.
+
+    Rows are sorted into ranges and written to the new folder ``aside``; only the number of rows
+    in each range passes through the driver.
+    """
+    spark = df.sparkSession
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+     .write.parquet(aside))
+    rows = spark.read.parquet(aside)
+    starts, total = [], after
+    for part, n in sorted(map(tuple, rows.groupBy("_range").count().collect())):
+        starts.append((part, total))
+        total += n
+    before = spark.createDataFrame(starts, "_range int, _before long")
+    row = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(before), "_range") \
+        .withColumn(name, F.col("_before") + row + 1).drop("_range", "_row", "_before")

@@ -20,6 +20,18 @@ from tests.compare import assert_same_rows
 EPOCH = dt.date(1970, 1, 1)
 
 
+class RefusesFirst:
+    """A made-up endpoint that turns down the first attempt of every payload."""
+
+    def __init__(self):
+        self.waiting = set()
+
+    def __call__(self, payload):
+        known = payload in self.waiting
+        self.waiting ^= {payload}
+        return known
+
+
 @pytest.fixture(params=["sf0001", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -53,7 +65,7 @@ def test_daily_runs_keep_what_earlier_runs_stored(spark, folder):
 
 
 def test_refused_payloads_arrive_in_the_end(spark, folder):
-    got = billing.metric_delivery_job(spark, folder).collect()
+    got = billing.metric_delivery_job(spark, folder, RefusesFirst).collect()
     points = billing.metric_points(spark, folder)
     assert_same_rows(got, points.withColumn(
         "timestamp", (F.col("timestamp") / 1000).cast("bigint")).collect())

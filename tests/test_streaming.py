@@ -11,6 +11,7 @@ from meterline.operators import reports as P
 from meterline.operators import usage as U
 from meterline.plans import streams
 from meterline.schemas import LOG_SCHEMA
+from meterline.streaming import rollups as R
 from meterline.sinks import tables as T
 from tests.compare import assert_same_rows
 
@@ -108,3 +109,99 @@ def test_wrong_clock_closes_no_window(spark, scratch):
     closed = max(r.window_end for r in got if r.window_end.year < 2099)
     assert closed > T0 + dt.timedelta(hours=1)
     assert_same_rows(got, [r for r in want if r.window_end <= closed or r.window_end.year == 2099])
+
+
+def _land(spark, folder, rows, files=2):
+    size = -(-len(rows) // files)
+    for start in range(0, len(rows), size):
+        spark.createDataFrame(rows[start:start + size], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(folder)
+    return folder
+
+
+def _rows(start, end, topic="media.usage"):
+    return [(topic, i % 2, i, b"k", _record(i), T0 + dt.timedelta(seconds=37 * i), None)
+            for i in range(start, end)]
+
+
+@pytest.mark.parametrize(("cut", "again_from"), [(61, 61), (100, 0)])
+def test_new_query_takes_over(spark, scratch, cut, again_from):
+    """The cut falls inside a batch; the second query may begin with records already billed."""
+    folders = [_land(spark, f"{scratch}/{name}", rows) for name, rows in
+               (("first", _rows(0, cut)), ("second", _rows(again_from, 200)), ("all", _rows(0, 200)))]
+    for query, folder in zip(("one", "two"), folders, strict=False):
+        got = streams.billing_stream_job(spark, folder, pattern="part-*.parquet",
+                                         target=f"{scratch}/job", query=query)
+    assert_same_rows(got.collect(), _batch_bills(spark, folders[2]), "takeover")
+    ledger = T.read_ledger(spark, f"{scratch}/job/out/ledger").collect()
+    want = {}
+    for _, partition, offset, _, _, at, _ in _rows(0, 200):
+        batch = int(at.replace(tzinfo=dt.timezone.utc).timestamp()) // 300
+        want[partition, batch] = max(offset, want.get((partition, batch), 0))
+    assert {(r.partition, r.batch_id): r.processed_offset for r in ledger} == want
+
+
+def test_each_offset_is_billed_once(spark, scratch):
+    """Copies land in the same file, in a later one and after a restart, out of order."""
+    rows = _rows(0, 120)
+    _land(spark, f"{scratch}/log", [*rows[40:80], *rows[50:60], *rows[60:100], *rows[45:55]])
+    fired = []
+
+    def stop(epoch_id):
+        if not fired:
+            fired.append(epoch_id)
+            raise RuntimeError("stopped")
+
+    def run(**more):
+        return streams.billing_stream_job(spark, f"{scratch}/log", pattern="part-*.parquet",
+                                          target=f"{scratch}/job", unique=True, **more)
+
+    with pytest.raises(Exception):
+        run(after_bills=stop)
+    _land(spark, f"{scratch}/log", [*rows[:50], *rows[90:]], files=1)
+    got = run().collect()
+    assert fired
+    assert_same_rows(got, _batch_bills(spark, _land(spark, f"{scratch}/once", rows)), "once")
+
+
+def test_late_records_correct_windows(spark, landed, scratch):
+    log = spark.read.schema(LOG_SCHEMA).parquet(landed)
+    late = _land(spark, f"{scratch}/log", sorted(log.collect(), key=lambda r: -r.offset % 7), 3)
+    got = streams.corrected_window_bills_stream(spark, late, pattern="part-*.parquet",
+                                                target=f"{scratch}/job").collect()
+    want = P.event_time_windows(U.parse_usage_records(log, keep=("arrival_ms", "ts_missing")))
+    assert_same_rows(got, want.collect(), "windows")
+
+
+def test_topics_may_lag_behind_each_other(spark, scratch):
+    main, edge = _rows(0, 90), _rows(0, 240, "media.usage.edge")
+    folders = [_land(spark, f"{scratch}/{name}", rows, files) for name, rows, files in
+               (("main", main, 1), ("edge", [*edge, *main[:5]], 3))]
+    got = {(r.hour, r.app_id): tuple(r)[2:] for r in streams.edge_offload_stream(
+        spark, *folders, pattern="part-*.parquet", target=f"{scratch}/job").collect()}
+    want = {}
+    for side, rows in enumerate((main, edge)):
+        for *_, value, at, _ in rows:
+            body = json.loads(value)
+            if body["type"] == "PULL":
+                entry = want.setdefault((at.replace(minute=0, second=0), body["appId"]),
+                                        [0, 0, None, None])
+                entry[side] += 1
+                entry[2 + side] = (entry[2 + side] or 0) + body["video"]
+    assert got == {k: (*v, v[1] / (v[0] + v[1])) for k, v in want.items()}
+
+
+def test_interrupted_merges_are_finished_once(spark, scratch, monkeypatch):
+    tables = R.MergedTables(spark, scratch, {"rollup": R.SHARES})
+    change = spark.createDataFrame([(1, 2, "a", 1, 0, 5, None), (2, 3, "b", 1, 1, None, 1)], (
+        "day long, hour_ms long, app_id string, main_records long, edge_records long, "
+        "main_video long, edge_video long"))
+    tables.add("q", 0, {"rollup": change})
+    with monkeypatch.context() as m:
+        m.setattr(R.MergedTables, "_replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):  # the merged rows are aside, not in the table
+            tables.add("q", 1, {"rollup": change.limit(1)})
+    tables = R.MergedTables(spark, scratch, {"rollup": R.SHARES})
+    tables.add("q", 1, {"rollup": change.limit(1)})
+    tables.add("q", 1, {"rollup": change.limit(1)})
+    assert {r.app_id: r.main_records for r in tables.read("rollup").collect()} == {"a": 2, "b": 1}
