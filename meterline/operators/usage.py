@@ -45,6 +45,7 @@ USAGE_JSON_SCHEMA = (
     "mstag string, type string, appId string, userId string, roomId string, "
     "streamId string, profile string, video variant, audio variant, "
     "ts string, _corrupt_record string")
+PLAIN_JSON_SCHEMA = "mstag string, type string, video string, audio string, _corrupt_record string"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -95,6 +96,19 @@ def single_object_end(text: Column) -> Column:
     return tail_ok & (simple | walked)
 
 
+def own_text(value: Column, name: str, text: Column) -> Column:
+    """A member read as text, with fractional JSON numbers as they are written.
+
+    The JSON reader prints ``1.50`` as ``1.5``.  A value that looks like a printed fraction is
+    looked up in the record again; if no number of that size stands there, it was a string.
+    """
+    written = F.regexp_extract_all(
+        text, F.lit(rf'"{name}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*[,}}]'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?\d+\.\d+(E-?\d+)?$"), F.coalesce(F.get(same, F.size(same) - 1), value)) \
+        .otherwise(value)
+
+
 def _barrier(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
     """Keep ``keep`` as they are and pass ``derived`` through a generator.
 
@@ -127,31 +141,45 @@ def annotate_usage(log: DataFrame,
     parsed = staged.select("*", F.when(
         text.contains(MARKER),
         F.from_json(text, USAGE_JSON_SCHEMA, JSON_OPTIONS)).alias("_j"))
-    j = F.col("_j")
+    # An object with a repeated name is no variant, but still JSON: read such counters as text.
+    plain = F.when(F.col("_j._corrupt_record").isNotNull(),
+                   F.from_json(text, PLAIN_JSON_SCHEMA, JSON_OPTIONS))
+    reread = parsed.select("*", plain.alias("_p"))
+    j, p = F.col("_j"), F.col("_p")
+    is_plain = p.isNotNull() & p["_corrupt_record"].isNull()
     read_ok = j.isNotNull() & j["_corrupt_record"].isNull()
+    tag = F.when(is_plain, p["mstag"]).otherwise(j["mstag"])
+    kind = F.when(is_plain, p["type"]).otherwise(j["type"])
+    state = (
+        F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
+        .when(~text.contains(MARKER), "no_marker")
+        .when(~read_ok & ~is_plain | ~single_object_end(text), "malformed")
+        .when(tag.isNull(), "no_tag")
+        .when(~F.coalesce((tag == BILLABLE_TAG) & (kind == BILLABLE_TYPE), F.lit(False)),
+              "not_billable")
+        .when(is_plain, "bad_counter"))
+    # Only records that may be billed have their fields read further, behind a barrier: one
+    # method for all of it would be too long for the JVM to compile.
+    sorted_out = _barrier(
+        reread.select("*", state.alias("__state")).withColumnsRenamed({"_j": "__j", "_text": "__text"}),
+        [*log.columns, "batch_id", "arrival_ms"], ["__state", "__j", "__text"])
     video, audio, ts = j["video"], j["audio"], j["ts"]
-    extracted = parsed.select(
+    open_ = F.col("_state").isNull()
+    extracted = sorted_out.select(
         "*",
-        F.when(read_ok, single_object_end(text)).alias("_object_ok"),
         (video.isNull() | F.is_variant_null(video)).alias("_video_missing"),
-        F.schema_of_variant(video).alias("_video_kind"),
+        F.when(open_, F.schema_of_variant(video)).alias("_video_kind"),
         (audio.isNull() | F.is_variant_null(audio)).alias("_audio_missing"),
-        F.schema_of_variant(audio).alias("_audio_kind"))
+        F.when(open_, F.schema_of_variant(audio)).alias("_audio_kind"))
     typed = extracted.select(
         "*",
         counter_whole(F.col("_video_kind"), video).alias("_video"),
         counter_whole(F.col("_audio_kind"), audio).alias("_audio"),
-        F.when(ts.isNotNull(), event_millis_of(ts)).alias("_ts_ms"))
+        F.when(open_ & ts.isNotNull(), event_millis_of(ts)).alias("_ts_ms"))
     video_ok = F.col("_video_missing") | counter_fits(F.col("_video"))
     audio_ok = F.col("_audio_missing") | counter_fits(F.col("_audio"))
     outcome = (
-        F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
-        .when(~text.contains(MARKER), "no_marker")
-        .when(~read_ok | ~F.col("_object_ok"), "malformed")
-        .when(j["mstag"].isNull(), "no_tag")
-        .when(~F.coalesce((j["mstag"] == BILLABLE_TAG)
-                          & (j["type"] == BILLABLE_TYPE), F.lit(False)),
-              "not_billable")
+        F.when(~open_, F.col("_state"))
         .when(~video_ok | ~audio_ok, "bad_counter")
         .when(ts.isNotNull() & F.col("_ts_ms").isNull(), "bad_ts")
         .otherwise("billed"))
@@ -164,11 +192,11 @@ def annotate_usage(log: DataFrame,
     missing = F.lit(missing_ts_millis).cast("bigint")
     out = classified.select(
         "*",
-        when_billed(j["appId"]).alias("_app_id"),
-        when_billed(j["userId"]).alias("_user_id"),
-        when_billed(j["roomId"]).alias("_room_id"),
-        when_billed(j["streamId"]).alias("_stream_id"),
-        when_billed(j["profile"]).alias("_profile"),
+        when_billed(own_text(j["appId"], "appId", text)).alias("_app_id"),
+        when_billed(own_text(j["userId"], "userId", text)).alias("_user_id"),
+        when_billed(own_text(j["roomId"], "roomId", text)).alias("_room_id"),
+        when_billed(own_text(j["streamId"], "streamId", text)).alias("_stream_id"),
+        when_billed(own_text(j["profile"], "profile", text)).alias("_profile"),
         when_billed(F.col("_video").cast("int")).alias("_video_value"),
         when_billed(F.col("_audio").cast("int")).alias("_audio_value"),
         when_billed(F.when(ts.isNull(), missing).otherwise(F.col("_ts_ms"))

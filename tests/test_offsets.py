@@ -108,3 +108,13 @@ def test_ledger_walks_with_small_blocks(spark, odd, monkeypatch):
     monkeypatch.setattr(O, "LEDGER_BLOCK_US", 60_000_000)
     assert_same_rows(O.ledger_regressions(ledger).collect(), whole[0], "regressions")
     assert_same_rows(O.consumer_restarts(ledger).collect(), whole[1], "restarts")
+
+
+def test_unknown_position_stays_unknown(spark):
+    """With one bound known the reason is ``ok``: nothing had to be changed."""
+    rows = [("c", "t", 0, None, 5, None), ("c", "t", 1, None, None, None), ("c", "t", 2, None, 5, 9)]
+    positions = spark.createDataFrame(rows, "consumer string, topic string, partition int, "
+                                            "next_offset long, earliest_offset long, end_offset long")
+    got = {r.partition: (r.clamped_offset, r.reason, r.replay_guard)
+           for r in O.clamp_positions(positions).collect()}
+    assert got == {0: (None, "ok", None), 1: (None, "unknown_bounds", None), 2: (None, "ok", None)}

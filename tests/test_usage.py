@@ -179,11 +179,26 @@ def test_rollup_ignores_partitioning(spark, sf001):
 def test_one_parse_and_one_shuffle(spark, sf001):
     parsed = U.parse_usage_records(usage_log(spark, sf001))
     plan = U.batch_bills(parsed)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # The second one reads only records that the first cannot.
+    assert plan.count("from_json") == 2
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_values_are_read_as_written(spark):
+    """Made-up values: fractions as numbers and strings, and repeated names inside counters."""
+    body = variant(appId="X", video="Y").decode()
+    cases = [("1.50", "1", "1.50", 1), ('"1.5"', "1", "1.5", 1), ("-0.10", "1e-5", "-0.10", 0),
+             ("7", '"7"', "7", 7), ("1e3", "2.0", "1e3", 2), ('"b"', '{"a":1,"a":2}', None, None),
+             ('"b"', '[{"a":1,"a":2}]', None, None)]
+    log = _log_of(spark, [body.replace('"X"', a).replace('"Y"', v).encode() for a, v, _, _ in cases])
+    got = U.annotate_usage(log).orderBy("offset").select("outcome", "app_id", "video").collect()
+    assert [tuple(r) for r in got] == [
+        ("billed" if app else "bad_counter", app, video) for _, _, app, video in cases]
+    push = variant(type="PUSH", video="Y").decode().replace('"Y"', '{"a":1,"a":2}')
+    assert U.annotate_usage(_log_of(spark, [push.encode()])).first().outcome == "not_billable"
+
+
 def test_arrival_batches(spark):
     ts = dt.datetime(2026, 3, 2, 0, 4, 59, 999999)
     assert batch_of(ts) == arrival_ms(ts) // 300_000
