@@ -117,6 +117,10 @@ class BillingWriter:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         self._open(spark)
+        # Of all records: run again after a stop, a micro-batch finds its own offsets taken, but
+        # its batches may still have to be billed.
+        arrived = df.agg(F.max(epoch_millis("timestamp")).alias("seen_ms"), F.collect_set(
+            batch_id_of("timestamp")).alias("open_batches")).first()
         df = (self._first_copies(df) if self.unique else self._after_start(df)) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -124,12 +128,12 @@ class BillingWriter:
         finally:
             df.unpersist()
         before = self._progress(spark, epoch_id - 1)
-        seen = max([r.seen_ms for r in (now, *before) if r.seen_ms is not None], default=None)
-        opened = set(now.batches).union(*(r.open_batches for r in before))
+        seen = max([r.seen_ms for r in (arrived, *before) if r.seen_ms is not None], default=None)
+        opened = set(arrived.open_batches).union(*(r.open_batches for r in before))
         done = {b for b in opened
                 if seen is not None and (b + 1) * BATCH_MS + self.allowance_ms <= seen}
         self._bill(spark, done, epoch_id)
-        row = (now.usage_partials, now.partition_offsets, now.batches, now.billed_records,
+        row = (now.usage_partials, now.partition_offsets, arrived.open_batches, now.billed_records,
                sorted(opened - done), seen, self.query, epoch_id)
         T.write_partitions(spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1),
                            self.path("progress"), "query", "epoch")
@@ -184,13 +188,10 @@ class BillingWriter:
                 F.bitmap_bucket_number("offset").alias("bucket"), "topic", "partition") \
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
         try:
-            seen = df.agg(F.max(epoch_millis("timestamp"))).first()[0]
             found = change.agg(
                 F.count("usage_key").alias("usage_partials"),
                 F.count("processed_offset").alias("partition_offsets"),
-                F.collect_set("batch_id").alias("batches"),
-                F.coalesce(F.sum("count"), F.lit(0)).alias("billed_records"),
-                F.lit(seen).cast("bigint").alias("seen_ms")).first()
+                F.coalesce(F.sum("count"), F.lit(0)).alias("billed_records")).first()
             self.tables.add(self.query, epoch_id, changes)
         finally:
             change.unpersist()

@@ -54,8 +54,8 @@ def test_stream_equals_batch(spark, landed, scratch):
     assert len({(r.batch_id, r.partition) for r in ledger}) == len(ledger)
 
 
-@pytest.mark.parametrize("stop_epoch", [0, 2])
-def test_restart_after_bills_before_commit(spark, landed, scratch, stop_epoch):
+@pytest.mark.parametrize(("stop_epoch", "unique"), [(0, False), (2, False), (3, True)])
+def test_restart_after_bills_before_commit(spark, landed, scratch, stop_epoch, unique):
     fired = []
 
     def stop(epoch_id):
@@ -65,9 +65,9 @@ def test_restart_after_bills_before_commit(spark, landed, scratch, stop_epoch):
 
     with pytest.raises(Exception):
         streams.billing_stream_job(spark, landed, pattern="part-*.parquet",
-                                   target=scratch, after_bills=stop)
+                                   target=scratch, after_bills=stop, unique=unique)
     got = streams.billing_stream_job(spark, landed, pattern="part-*.parquet",
-                                     target=scratch).collect()
+                                     target=scratch, unique=unique).collect()
     assert fired == [stop_epoch]
     assert_same_rows(got, _batch_bills(spark, landed), "restart")
 
