@@ -5,7 +5,8 @@ Names are hashes of what they stand for, so every task gives the same name to th
 and a pair is formed only by looking at its two symbols.  Inside equal passages the symbols
 are therefore equal, but for some at the ends; each symbol carries the range of words that
 decided it.  Every window is represented by one symbol decided inside it.  Only windows
-whose symbol occurs more than once can repeat, and these are confirmed on all their words.
+whose symbol occurs more than once can repeat, and these are confirmed on all their words: first
+in whole stretches, then, where stretches differ, one by one.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
-from meterline.llm.words import column_bytes, mix, slices, windows, word_hashes
+from meterline.llm.words import column_bytes, hashes_of, mix, slices, windows, word_hashes
 
 ROUNDS = 3
 SLICE_BYTES = 1 << 20
@@ -75,6 +76,10 @@ def window_symbols(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
         less = ranks[at] < best
         place[less] = at[less]
         best[less] = ranks[at[less]]
+    # Named by all words that decided it: a symbol of few words occurs in many other places.
+    inside = (low >= 0) & (high <= len(words))
+    ranks[:-1][inside] ^= hashes_of(words, low[inside], (high - low)[inside])
+    best = ranks[place]
     alone = a >= b
     if alone.any():
         best[alone] = mix(windows(words, size)[alone] + np.uint64(1))
@@ -97,7 +102,8 @@ def _apart(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _symbols(texts: DataFrame, size: int) -> DataFrame:
-    """Stretches of windows that one symbol represents: symbol, text_id, first, n."""
+    """Stretches of windows that one symbol represents: symbol, hash of all their words, row,
+    first window and number of windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             words, at, text, first = _apart(batch, size)
@@ -107,42 +113,44 @@ def _symbols(texts: DataFrame, size: int) -> DataFrame:
             found, place = found[at], place[at]
             new = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             n = np.diff(new, append=len(at))
-            # A copied text repeats with itself.
-            times = np.where(batch.column("copies").to_numpy()[text[new]] > 1, 2, 1)
-            ids = batch.column("text_id").to_numpy()[text[new]]
+            stretch = hashes_of(words, at[new], n + size - 1)
+            rows = batch.column("row").to_numpy()[text[new]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(x, times)) for x in (found[new].view(np.int64), ids,
-                                                         first[new], n)],
-                ["symbol", "text_id", "first", "n"])
+                [pa.array(x) for x in (
+                    found[new].view(np.int64), stretch.view(np.int64), rows,
+                    first[new].astype(np.int32), n.astype(np.int32))],
+                ["symbol", "stretch", "row", "first", "n"])
 
-    return texts.mapInArrow(run, "symbol long, text_id long, first long, n long")
+    return texts.mapInArrow(run, "symbol long, stretch long, row long, first int, n int")
 
 
 def _windows(marked: DataFrame, size: int) -> DataFrame:
-    """The windows to confirm: hash of all words, text_id and first word."""
+    """The single windows of marked stretches: symbol, hash of all words, row, first word, and
+    whether the whole stretch repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            words, at, text, first = _apart(batch, size)
-            begins = np.searchsorted(text, np.arange(batch.num_rows))
-            spans = batch.column("spans")
-            starts = spans.flatten().field("first").to_numpy() + np.repeat(
-                begins, pc.list_value_length(spans).to_numpy())
-            change = np.zeros(len(at) + 1, np.int64)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + spans.flatten().field("n").to_numpy(), -1)
-            marked = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-            times = np.where(batch.column("copies").to_numpy()[text[marked]] > 1, 2, 1)
+            words, bounds = word_hashes(column_bytes(batch.column("text")))
+            lists = batch.column("stretches")
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy())
+            symbol, first, n, repeats = (
+                lists.flatten().field(k).to_numpy(zero_copy_only=False)
+                for k in ("symbol", "first", "n", "repeats"))
+            stretch = np.repeat(np.arange(len(n)), n)
+            start = first[stretch] + np.arange(len(stretch)) - (np.cumsum(n) - n)[stretch]
+            found = hashes_of(words, bounds[row[stretch]] + start, size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(x, times)) for x in (
-                    windows(words, size)[at[marked]].view(np.int64),
-                    batch.column("text_id").to_numpy()[text[marked]], first[marked])],
-                ["window", "text_id", "first"])
+                [pa.array(x) for x in (
+                    symbol[stretch], found.view(np.int64),
+                    batch.column("row").to_numpy()[row[stretch]], start.astype(np.int32),
+                    repeats[stretch])],
+                ["symbol", "window", "row", "first", "repeats"])
 
-    return marked.mapInArrow(run, "window long, text_id long, first long")
+    return marked.mapInArrow(
+        run, "symbol long, window long, row long, first int, repeats boolean")
 
 
 def _without_repeats(texts: DataFrame, size: int) -> DataFrame:
-    """(text_id, text, repeats) as text_id, n_words, n_removed and kept_text."""
+    """(row, doc_id, text, repeats) as doc_id, n_words, n_removed and kept_text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
@@ -152,18 +160,18 @@ def _without_repeats(texts: DataFrame, size: int) -> DataFrame:
                 kept = words
                 if repeats[k].is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    first = np.unique(repeats[k].values.to_numpy())
+                    first, n = (repeats[k].values.field(c).to_numpy() for c in ("first", "n"))
                     np.add.at(change, first, 1)
-                    np.add.at(change, first + size, -1)
+                    np.add.at(change, first + n + size - 1, -1)
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
             n, removed, kept = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())],
-                ["text_key", "n_words", "n_removed", "kept_text"])
+                ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return texts.mapInArrow(run, "text_key string, n_words long, n_removed long, kept_text string")
+    return texts.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
@@ -174,21 +182,32 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     ``kept_text``, the other words joined by one space.  All windows are judged on the input,
     so no copy of a repeated passage stays.  Null and blank texts have no words; equal texts
     repeat each other, whatever their ids.  Other columns are ignored.
+
+    Stretches of windows around a shared symbol are compared whole.  Where the stretches of one
+    symbol differ, as at the ends of a passage, one of each kind is compared window by window.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text")) \
-        .withColumn("text_key", F.md5("text"))
-    texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text"),
-                                                F.count(F.lit(1)).alias("copies"))
-                   .withColumn("text_id", F.monotonically_increasing_id()), "repeat-texts")
-
-    def repeated(rows: DataFrame, key: str) -> DataFrame:
-        times = F.count(F.lit(1)).over(Window.partitionBy(key))
-        return rows.withColumn("times", times).where("times > 1")
-
-    spans = repeated(_symbols(texts, size), "symbol").groupBy("text_id") \
-        .agg(F.collect_set(F.struct("first", "n")).alias("spans"))
-    repeats = repeated(_windows(texts.join(spans, "text_id"), size), "window") \
-        .groupBy("text_id").agg(F.collect_list("first").alias("repeats"))
-    kept = _without_repeats(texts.join(repeats, "text_id", "left"), size)
-    return docs.select("doc_id", "text_key").join(kept, "text_key").drop("text_key")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                               F.col(id_column).cast("long").alias("doc_id"),
+                               F.coalesce(F.col(text_column), F.lit("")).alias("text")),
+                   "passage-texts").where("row is not null")
+    stretches = _symbols(texts.select("row", "text"), size)
+    shared = stretches.groupBy("symbol").count().where("count > 1").select("symbol")
+    stretches = stored(stretches.join(shared, "symbol"), "passage-stretches")
+
+    kinds = stored(stretches.groupBy("symbol", "stretch").agg(
+        F.min(F.struct("row", "first", "n")).alias("one"),
+        (F.count(F.lit(1)) > 1).alias("repeats")), "passage-kinds")
+    whole = stretches.join(kinds.where("repeats").select("symbol", "stretch"),
+                           ["symbol", "stretch"]).select("row", "first", "n")
+    differing = kinds.groupBy("symbol").count().where("count > 1").select("symbol")
+    marked = kinds.join(differing, "symbol").groupBy(F.col("one.row").alias("row")).agg(
+        F.collect_list(F.struct("symbol", "one.first", "one.n", "repeats")).alias("stretches"))
+
+    windows = _windows(texts.join(marked, "row"), size)
+    times = F.sum(F.when(F.col("repeats"), 2).otherwise(1))
+    again = windows.groupBy("symbol", "window").agg(times.alias("times")).where("times > 1")
+    single = windows.where("not repeats").join(again, ["symbol", "window"]) \
+        .select("row", "first", F.lit(1).alias("n"))
+    repeats = whole.unionByName(single).groupBy("row") \
+        .agg(F.collect_list(F.struct("first", "n")).alias("repeats"))
+    return _without_repeats(texts.join(repeats, "row", "left"), size)

@@ -148,3 +148,12 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:-1], out=sums[1:])
     return mix((sums[size:] - sums[:-size]) * down[:n])
+
+
+def hashes_of(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A hash for each stretch of ``lengths`` words from ``starts``, by its words alone."""
+    up, down = _power_tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=sums[1:])
+    lengths = np.asarray(lengths)
+    return mix((sums[starts + lengths] - sums[starts]) * down[starts] + lengths.astype(np.uint64))
