@@ -16,9 +16,12 @@ import numpy as np
 
 BLOCK_IDS = 2048
 _HEADER = struct.Struct("<4sIII")
-_MAGIC = b"CMR1"
+_MAGIC = b"CMR2"
 _CONTEXTS = 1024
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+#: The sums of the order-0 counts are renewed after so many ids.
+_RENEWED = 16
+_LANE = 1 << 32
+_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 36)
 _WORD = np.uint64(16)
 
 
@@ -26,54 +29,78 @@ class _Model:
     """Predictions for one more id in each of ``lanes`` blocks."""
 
     def __init__(self, lanes: int, uppers: int) -> None:
-        self.last = np.zeros((2, lanes), np.int64)
-        self.after = np.zeros((2, lanes, _CONTEXTS), np.int64)
-        self.weights = np.tile(np.array([1, 1, 6]), (lanes, 2, 1))
+        self.uppers = uppers
+        self.lanes = np.arange(lanes)
+        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.after_two = np.zeros(lanes * _CONTEXTS, np.int32)
+        self.after_one = np.zeros(lanes * _CONTEXTS, np.int32)
+        # Three weights for each lane, and other ones for where both guesses are the same.
+        self.weights = np.tile(np.array([1, 1, 6]), lanes * 2)
         self.counts = np.ones((lanes, uppers), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, ...]:
-        """For the first ``n`` lanes: guesses of order 2 and 1, weights, sums of the counts."""
-        self.rows = np.arange(n)
-        one, two = self.last[0, :n], self.last[1, :n]
-        self.keys = ((one * 40503 + two * 30011) % _CONTEXTS, one * 40503 % _CONTEXTS)
-        second = self.after[0, self.rows, self.keys[0]]
-        first = self.after[1, self.rows, self.keys[1]]
-        self.same = (first == second).astype(np.int64)
-        return second, first, self.weights[self.rows, self.same], np.cumsum(self.counts[:n], axis=1)
-
-    def update(self, ids: np.ndarray, source: np.ndarray) -> None:
-        """``source``: 0, 1 or 2 for an id that came from order 2, 1 or 0."""
-        rows = self.rows
-        self.after[0, rows, self.keys[0]] = ids
-        self.after[1, rows, self.keys[1]] = ids
-        self.last[1, rows] = self.last[0, rows]
-        self.last[0, rows] = ids
-        self.weights[rows, self.same, source] += 8
-        full = np.flatnonzero(self.weights[rows, self.same].sum(axis=1) > 500)
-        if len(full):
-            self.weights[full, self.same[full]] = (self.weights[full, self.same[full]] + 1) >> 1
-        self.counts[rows, ids >> 8] += 24
-        if self.steps % 256 == 255:
-            self.counts[rows] = (self.counts[rows] + 1) >> 1
+        self.steps = 0
+
+    def predict(self, n: int) -> None:
+        """Guesses, weights and sums of the counts for the first ``n`` lanes."""
+        if self.steps % _RENEWED == 0:
+            self.sums = np.zeros((len(self.lanes), self.uppers + 1), np.int64)
+            np.cumsum(self.counts, axis=1, out=self.sums[:, 1:])
+            self.totals = self.sums[:, -1] * 256
+            # All lanes in one ascending row, to be searched at once.
+            self.ladder = (self.sums[:, 1:] + self.lanes[:, None] * _LANE).ravel()
+        self.rows = self.lanes[:n]
+        one = self.last[:n] * 40503
+        self.key_two = self.rows * _CONTEXTS + (one + self.before[:n] * 30011) % _CONTEXTS
+        self.key_one = self.rows * _CONTEXTS + one % _CONTEXTS
+        self.second, self.first = self.after_two[self.key_two], self.after_one[self.key_one]
+        self.at = self.rows * 6 + (self.first == self.second) * 3
+        self.shares = [self.weights[self.at + k] for k in range(3)]
+        self.total = self.totals[:n]
+        self.parts = (sum(self.shares) * self.total).astype(np.uint64)
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id's share of the distribution."""
+        two, one, none = self.shares
+        place = self.rows * (self.uppers + 1) + (ids >> 8)
+        flat = self.sums.ravel()
+        start = flat[place]
+        count = flat[place + 1] - start
+        is_two, is_one = ids == self.second, ids == self.first
+        self.source = np.where(is_two, 0, np.where(is_one, 1, 2))
+        begin = np.where(is_two, 0, np.where(
+            is_one, two * self.total,
+            (two + one) * self.total + none * (start * 256 + (ids & 255) * count)))
+        size = np.where(is_two, two * self.total, np.where(is_one, one * self.total, none * count))
+        return begin.astype(np.uint64), size.astype(np.uint64)
+
+    def ids_at(self, value: np.ndarray) -> np.ndarray:
+        """The ids whose shares hold the given points."""
+        two, one, none = self.shares
+        ids = np.where(value < two * self.total, self.second, self.first).astype(np.int64)
+        literal = value - (two + one) * self.total
+        k = np.flatnonzero(literal >= 0)
+        place = np.minimum(literal[k] // none[k], self.total[k] - 1)
+        upper = np.searchsorted(self.ladder, (place >> 8) + k * _LANE, "right") - k * self.uppers
+        at = k * (self.uppers + 1) + upper
+        flat = self.sums.ravel()
+        start = flat[at]
+        ids[k] = upper * 256 + (place - start * 256) // (flat[at + 1] - start)
+        return ids
+
+    def update(self, ids: np.ndarray) -> None:
+        """Learn from the ids last given to ``interval``."""
+        n = len(ids)
+        self.after_two[self.key_two] = ids
+        self.after_one[self.key_one] = ids
+        self.before[:n] = self.last[:n]
+        self.last[:n] = ids
+        self.weights[self.at + self.source] += 8
+        full = self.at[sum(self.shares) > 492]
+        for k in range(3) if len(full) else ():
+            self.weights[full + k] = (self.weights[full + k] + 1) >> 1
+        self.counts.ravel()[self.rows * self.uppers + (ids >> 8)] += 24
         self.steps += 1
-
-    steps = 0
-
-
-def _interval(ids: np.ndarray, second: np.ndarray, first: np.ndarray, weights: np.ndarray,
-              sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and size of each id's share of the distribution, and the order it comes from."""
-    rows, upper = np.arange(len(ids)), ids >> 8
-    unit = sums[:, -1] * 256
-    upto = sums[rows, upper]
-    count = upto - np.where(upper > 0, sums[rows, upper - 1], 0)
-    source = np.where(ids == second, 0, np.where(ids == first, 1, 2))
-    start = np.choose(source, (
-        np.zeros(len(ids), np.int64), weights[:, 0] * unit,
-        (weights[:, 0] + weights[:, 1]) * unit
-        + weights[:, 2] * ((upto - count) * 256 + (ids & 255) * count)))
-    size = np.choose(source, (weights[:, 0] * unit, weights[:, 1] * unit, weights[:, 2] * count))
-    return start, size, source
+        if self.steps % 256 == 0:
+            self.counts = (self.counts + 1) >> 1
 
 
 def _shift(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -101,17 +128,17 @@ def encode_ids(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
     for t in range(int(sizes[0])):
         n = lanes if t < sizes[-1] else lanes - 1
         now = table[:n, t]
-        second, first, weights, sums = model.predict(n)
-        start, size, source = _interval(now, second, first, weights, sums)
-        unit = width[:n] // (weights.sum(axis=1) * sums[:, -1] * 256).astype(np.uint64)
-        low[:n] += start.astype(np.uint64) * unit
-        width[:n] = size.astype(np.uint64) * unit
+        model.predict(n)
+        start, size = model.interval(now)
+        unit = width[:n] // model.parts
+        low[:n] += start * unit
+        width[:n] = size * unit
         while len(k := _shift(low[:n], width[:n])):
             out[k, at[k]] = low[k] >> np.uint64(48)
             at[k] += 1
             low[k] <<= _WORD
             width[k] <<= _WORD
-        model.update(now, source)
+        model.update(now)
     for k in range(4):
         out[np.arange(lanes), at + k] = (low >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF)
     raw = table.astype("<u4")
@@ -146,30 +173,21 @@ def decode_ids(blocks: list[bytes]) -> np.ndarray:
     out = np.zeros((lanes, int(sizes[0])), np.int64)
     for t in range(int(sizes[0])):
         n = lanes if t < sizes[-1] else lanes - 1
-        second, first, weights, sums = model.predict(n)
-        total = sums[:, -1]
-        unit = width[:n] // (weights.sum(axis=1) * total * 256).astype(np.uint64)
-        value = ((code[:n] - low[:n]) // unit).astype(np.int64)
-        literal = value - (weights[:, 0] + weights[:, 1]) * total * 256
-        place = np.maximum(literal, 0) // weights[:, 2]
-        upper = np.minimum((sums <= (place >> 8)[:, None]).sum(axis=1), sums.shape[1] - 1)
-        upto = sums[model.rows, upper]
-        count = upto - np.where(upper > 0, sums[model.rows, upper - 1], 0)
-        lower = np.minimum((place - (upto - count) * 256) // count, 255)
-        now = np.where(literal >= 0, upper * 256 + lower,
-                       np.where(value < weights[:, 0] * total * 256, second, first))
-        if int(now.max(initial=0)) >> 8 >= sums.shape[1] or now.min(initial=0) < 0:
+        model.predict(n)
+        unit = width[:n] // model.parts
+        now = model.ids_at(((code[:n] - low[:n]) // unit).astype(np.int64))
+        if int(now.max(initial=0)) >> 8 >= model.uppers or now.min(initial=0) < 0:
             raise ValueError("a block is damaged")
-        start, size, source = _interval(now, second, first, weights, sums)
-        low[:n] += start.astype(np.uint64) * unit
-        width[:n] = size.astype(np.uint64) * unit
+        start, size = model.interval(now)
+        low[:n] += start * unit
+        width[:n] = size * unit
         while len(k := _shift(low[:n], width[:n])):
             code[k] = (code[k] << _WORD) | words[k, np.minimum(at[k], words.shape[1] - 1)]
             at[k] += 1
             low[k] <<= _WORD
             width[k] <<= _WORD
         out[:n, t] = now
-        model.update(now, source)
+        model.update(now)
     raw = out.astype("<u4")
     for i, (_, n, _, crc) in enumerate(heads):
         if zlib.crc32(raw[i, :n].tobytes()) != crc:

@@ -24,7 +24,7 @@ from meterline.llm.words import slices
 
 END_ID = 0
 #: Tokens in a row; a longer document has a row of its own.
-ROW_IDS = 1 << 20
+ROW_IDS = 1 << 22
 _LONG = 1 << 18
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CHUNKS = "doc_ids array<long>, lengths array<long>, blocks array<binary>, part int, start long"

@@ -222,6 +222,21 @@ def test_coded_ids_round_trip():
         decode_ids([bytes(damaged)])
 
 
+def test_token_files_hold_the_ids_of_all_texts_in_order(spark, docs, scratch):
+    file = token_files.default_tokenizer_file()
+    tokenizer = Tokenizer.from_file(file)
+    path = f"{scratch}/token-files"
+    token_files.write_token_files(docs.where("doc_id is not null"), path, file)
+    expected, start = [], 0
+    rows = [(r.doc_id, r.text or "") for r in docs.where("doc_id is not null").collect()]
+    for doc_id, text in sorted(rows):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
+        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    found = token_files.read_token_files(spark, path).collect()
+    assert sorted((r.doc_id, r.start, r.n_tokens, bytes(r.ids)) for r in found) == expected
+
+
 def test_secrets(spark, empty):
     # Made-up credentials.
     key, opaque = "AKIA" + "A1" * 8, "Zz9" * 9
