@@ -24,6 +24,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal_whole(text: Column) -> Column:
+    """Whole part of a decimal number held as text, or null if it is none."""
+    # The fraction is cut off as text: a cast to fewer places would round it.
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d*)", 1)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.when(
+        digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
+        digits.try_cast("decimal(38,0)").try_cast("bigint")))
+
+
 def counter_whole(kind: Column, value: Column) -> Column:
     """Whole part of a counter held as a variant, or null if unreadable.
 
@@ -32,19 +41,23 @@ def counter_whole(kind: Column, value: Column) -> Column:
     is truncated toward zero (as BIGINT; null beyond its range).  Booleans,
     objects, arrays and other text give null.
     """
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE",
-                        "FLOAT") | kind.startswith("DECIMAL")
-    text = value.cast("string")
-    # The fraction is cut off as text: a cast to fewer places would round it.
-    digits = F.regexp_extract(text, r"^\s*([+-]?\d*)", 1)
-    from_text = F.when(text.rlike(_DECIMAL_TEXT), F.when(
-        digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
-        digits.try_cast("decimal(38,0)").try_cast("bigint")))
-    as_number = F.when(
-        kind.isin("DOUBLE", "FLOAT"),
-        F.try_variant_get(value, "$", "double").try_cast("bigint")
-    ).otherwise(from_text)
-    return F.when(kind == "STRING", from_text).when(numeric, as_number)
+    # Nearly all counters are whole numbers, which need no text.
+    return (F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+            .when(kind.isin("DOUBLE", "FLOAT"),
+                  F.try_variant_get(value, "$", "double").try_cast("bigint"))
+            .when((kind == "STRING") | kind.startswith("DECIMAL"),
+                  _decimal_whole(value.cast("string"))))
+
+
+def counter_text_whole(text: Column, written: Column) -> Column:
+    """``counter_whole`` for a counter held as text.
+
+    ``written`` is the JSON number that ``text`` was printed from, or null if it was a JSON
+    string or is printed as it was written.  Only numbers may have an exponent.
+    """
+    return (F.when(text.rlike(r"^-?\d{1,18}\z"), text.try_cast("bigint"))
+            .when(written.rlike("[eE]"), written.try_cast("double").try_cast("bigint"))
+            .otherwise(_decimal_whole(F.coalesce(written, text))))
 
 
 def counter_fits(whole: Column) -> Column:
@@ -77,21 +90,14 @@ def event_millis_of(ts: Column) -> Column:
     must exist.  Once the shape is checked, the fields sit at fixed places.
     """
     shaped = ts.rlike(_ISO_TS)
-    day = F.substring(ts, 1, 10).try_cast("date")
-    hh = F.substring(ts, 12, 2).try_cast("int")
-    mi = F.substring(ts, 15, 2).try_cast("int")
-    ss = F.substring(ts, 18, 2).try_cast("int")
-    frac = F.rpad(F.regexp_extract(ts, r"\.(\d{1,3})", 1), 3, "0").try_cast("int")
+    seconds = F.unix_seconds(F.concat(F.substring(ts, 1, 19), F.lit("Z")).try_cast("timestamp"))
+    frac = F.when(F.substring(ts, 20, 1) == ".", F.rpad(
+        F.regexp_extract(ts, r"\.(\d{1,3})", 1), 3, "0").try_cast("int")).otherwise(0)
     zoned = (F.length(ts) >= 25) & F.substring(ts, -6, 1).isin("+", "-")
-    sign = F.when(F.substring(ts, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    oh = F.when(zoned, F.substring(ts, -5, 2).try_cast("int")).otherwise(0)
-    om = F.when(zoned, F.substring(ts, -2, 2).try_cast("int")).otherwise(0)
-    ok = (shaped & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
-          & (oh < 24) & (om < 60))
-    millis = (F.unix_date(day).cast("bigint") * 86_400_000
-              + hh.cast("bigint") * 3_600_000 + mi * 60_000 + ss * 1_000 + frac
-              - sign * (oh * 60 + om) * 60_000)
-    return F.when(ok, millis)
+    oh, om = F.substring(ts, -5, 2).try_cast("int"), F.substring(ts, -2, 2).try_cast("int")
+    ahead = F.when(F.substring(ts, -6, 1) == "-", -1).otherwise(1) * (oh * 60 + om) * 60_000
+    offset = F.when(~zoned, 0).when((oh < 24) & (om < 60), ahead)
+    return F.when(shaped, seconds * 1000 + frac - offset)
 
 
 def parse_event_millis(ts: Column | str,

@@ -25,7 +25,7 @@ from meterline.functions import (
 from meterline.functions.usage import (
     MISSING_TS_MILLIS,
     counter_fits,
-    counter_whole,
+    counter_text_whole,
     event_millis_of,
 )
 
@@ -39,13 +39,12 @@ OUTCOMES = ("billed", "empty", "no_marker", "malformed", "no_tag",
 """Billing outcomes; all but the first are reasons for rejection, in the
 order in which they are tested."""
 
-# Top-level JSON members read from a usage record.  Counters are kept as
-# variants so that a JSON number and a JSON string stay distinguishable.
+# Top-level JSON members read from a usage record.  Counters are read as text: as variants they
+# would make a record with a repeated name inside one unreadable.
 USAGE_JSON_SCHEMA = (
     "mstag string, type string, appId string, userId string, roomId string, "
-    "streamId string, profile string, video variant, audio variant, "
+    "streamId string, profile string, video string, audio string, "
     "ts string, _corrupt_record string")
-PLAIN_JSON_SCHEMA = "mstag string, type string, video string, audio string, _corrupt_record string"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -93,23 +92,28 @@ def single_object_end(text: Column) -> Column:
                  F.lit(0).alias("i")),
         step,
         lambda acc: ~acc["early"])
-    return tail_ok & (simple | walked)
+    # Not "or": both of its sides may be computed ahead for every record.
+    return tail_ok & F.when(simple, True).otherwise(walked)
 
 
-def own_text(value: Column, name: str, text: Column) -> Column:
-    """A member read as text, with fractional JSON numbers as they are written.
+def written_number(value: Column, name: str, text: Column) -> Column:
+    """The JSON number that a member read as text was printed from, as it is written.
 
     The JSON reader prints ``1.50`` as ``1.5``.  A value that looks like a printed fraction is
-    looked up in the record again; if no number of that size stands there, it was a string.
+    looked up in the record again; null if no number of that size stands there: it was a string.
     """
     written = F.regexp_extract_all(
         text, F.lit(rf'"{name}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*[,}}]'), F.lit(1))
     same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?\d+\.\d+(E-?\d+)?$"), F.coalesce(F.get(same, F.size(same) - 1), value)) \
-        .otherwise(value)
+    return F.when(value.rlike(r"^-?\d+\.\d+(E-?\d+)?$"), F.get(same, F.size(same) - 1))
+
+
+def own_text(value: Column, name: str, text: Column) -> Column:
+    """A member read as text, with fractional JSON numbers as they are written."""
+    return F.coalesce(written_number(value, name, text), value)
 
 
-def _barrier(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
+def barrier(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
     """Keep ``keep`` as they are and pass ``derived`` through a generator.
 
     Each derived column ``_name`` comes out as ``name``.  Filters on them
@@ -141,43 +145,29 @@ def annotate_usage(log: DataFrame,
     parsed = staged.select("*", F.when(
         text.contains(MARKER),
         F.from_json(text, USAGE_JSON_SCHEMA, JSON_OPTIONS)).alias("_j"))
-    # An object with a repeated name is no variant, but still JSON: read such counters as text.
-    plain = F.when(F.col("_j._corrupt_record").isNotNull(),
-                   F.from_json(text, PLAIN_JSON_SCHEMA, JSON_OPTIONS))
-    reread = parsed.select("*", plain.alias("_p"))
-    j, p = F.col("_j"), F.col("_p")
-    is_plain = p.isNotNull() & p["_corrupt_record"].isNull()
+    j = F.col("_j")
     read_ok = j.isNotNull() & j["_corrupt_record"].isNull()
-    tag = F.when(is_plain, p["mstag"]).otherwise(j["mstag"])
-    kind = F.when(is_plain, p["type"]).otherwise(j["type"])
     state = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
         .when(~text.contains(MARKER), "no_marker")
-        .when(~read_ok & ~is_plain | ~single_object_end(text), "malformed")
-        .when(tag.isNull(), "no_tag")
-        .when(~F.coalesce((tag == BILLABLE_TAG) & (kind == BILLABLE_TYPE), F.lit(False)),
-              "not_billable")
-        .when(is_plain, "bad_counter"))
+        .when(~read_ok | ~single_object_end(text), "malformed")
+        .when(j["mstag"].isNull(), "no_tag")
+        .when(~F.coalesce((j["mstag"] == BILLABLE_TAG) & (j["type"] == BILLABLE_TYPE),
+                          F.lit(False)), "not_billable"))
     # Only records that may be billed have their fields read further, behind a barrier: one
     # method for all of it would be too long for the JVM to compile.
-    sorted_out = _barrier(
-        reread.select("*", state.alias("__state")).withColumnsRenamed({"_j": "__j", "_text": "__text"}),
+    sorted_out = barrier(
+        parsed.select("*", state.alias("__state")).withColumnsRenamed({"_j": "__j", "_text": "__text"}),
         [*log.columns, "batch_id", "arrival_ms"], ["__state", "__j", "__text"])
     video, audio, ts = j["video"], j["audio"], j["ts"]
     open_ = F.col("_state").isNull()
-    extracted = sorted_out.select(
-        "*",
-        (video.isNull() | F.is_variant_null(video)).alias("_video_missing"),
-        F.when(open_, F.schema_of_variant(video)).alias("_video_kind"),
-        (audio.isNull() | F.is_variant_null(audio)).alias("_audio_missing"),
-        F.when(open_, F.schema_of_variant(audio)).alias("_audio_kind"))
-    typed = extracted.select(
-        "*",
-        counter_whole(F.col("_video_kind"), video).alias("_video"),
-        counter_whole(F.col("_audio_kind"), audio).alias("_audio"),
+    whole = {c: F.when(open_, counter_text_whole(j[c], written_number(j[c], c, text)))
+             for c in ("video", "audio")}
+    typed = sorted_out.select(
+        "*", whole["video"].alias("_video"), whole["audio"].alias("_audio"),
         F.when(open_ & ts.isNotNull(), event_millis_of(ts)).alias("_ts_ms"))
-    video_ok = F.col("_video_missing") | counter_fits(F.col("_video"))
-    audio_ok = F.col("_audio_missing") | counter_fits(F.col("_audio"))
+    video_ok = video.isNull() | counter_fits(F.col("_video"))
+    audio_ok = audio.isNull() | counter_fits(F.col("_audio"))
     outcome = (
         F.when(~open_, F.col("_state"))
         .when(~video_ok | ~audio_ok, "bad_counter")
@@ -208,7 +198,7 @@ def annotate_usage(log: DataFrame,
     keyed = keyed.withColumnRenamed("outcome", "_outcome") \
         .withColumnRenamed("_video_value", "_video_v") \
         .withColumnRenamed("_audio_value", "_audio_v")
-    result = _barrier(
+    result = barrier(
         keyed, [*log.columns, "batch_id", "arrival_ms"],
         ["_outcome", "_app_id", "_user_id", "_room_id", "_stream_id",
          "_profile", "_video_v", "_audio_v", "_event_ms", "_ts_missing",

@@ -16,6 +16,7 @@ from meterline.operators import records as R
 from meterline.operators import usage as U
 from meterline.plans.common import usage_log
 
+_MEMBERS = "video variant, audio variant, ts string, _corrupt_record string"
 _NOT_JSON = ("empty", "no_marker", "malformed")
 
 
@@ -55,14 +56,16 @@ def filter_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     log = usage_log(spark, data_dir)
-    text = decode_text("value")
-    parsed = log.select(
-        "topic", "partition", "offset",
-        F.from_json(text, U.USAGE_JSON_SCHEMA, U.JSON_OPTIONS).alias("j"),
-        text.alias("text"))
-    ok = (F.col("text").contains(U.MARKER) & F.col("j").isNotNull()
-          & F.col("j._corrupt_record").isNull() & U.single_object_end(F.col("text")))
-    return parsed.filter(ok)
+    text = F.col("text")
+    marked = log.select("topic", "partition", "offset", decode_text("value").alias("text")) \
+        .filter(text.contains(U.MARKER))
+    # Behind a barrier, so that the filter does not parse each record a second time.
+    parsed = U.barrier(
+        marked.select("*", F.from_json(text, _MEMBERS, U.JSON_OPTIONS).alias("_j"),
+                      U.single_object_end(text).alias("_whole")),
+        ["topic", "partition", "offset"], ["_j", "_whole"])
+    return parsed.filter(F.col("whole") & F.col("j").isNotNull()
+                         & F.col("j._corrupt_record").isNull())
 
 
 def fn_json_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +76,10 @@ def fn_json_int(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("video").alias("field"), F.col("j.video").alias("v")),
         F.struct(F.lit("audio").alias("field"), F.col("j.audio").alias("v")))
     ).alias("c")).filter(F.col("c.v").isNotNull())
-    read = rows.select("topic", "partition", "offset", "c.field",
-                       F.to_json(F.col("c.v")).alias("json"),
-                       parse_counter(F.col("c.v")).alias("r"))
+    read = U.barrier(
+        rows.select("topic", "partition", "offset", "c.field", F.to_json(F.col("c.v")).alias("json"),
+                    parse_counter(F.col("c.v")).alias("_r")),
+        ["topic", "partition", "offset", "field", "json"], ["_r"])
     return read.select("topic", "partition", "offset", "field", "json",
                        F.col("r.valid").alias("valid"), F.col("r.value").alias("value"))
 

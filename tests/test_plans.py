@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from meterline.operators import usage as U
-from meterline.plans import bills, records
+from meterline.plans import bills, records, stages
 from meterline.plans.common import usage_log
 
 
@@ -24,6 +24,11 @@ def test_classification_reads_only_needed_columns(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_counter_stage_parses_once(spark, sf001):
+    plan = _plan(stages.fn_json_int(spark, sf001))
+    assert plan.count("from_json") == 1
+
+
 def test_record_reports_stay_in_the_jvm(spark, sf001):
     for df in (records.offset_gap_report(spark, sf001),
                records.key_skew_report(spark, sf001),
