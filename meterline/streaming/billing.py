@@ -121,12 +121,16 @@ class BillingWriter:
         # its batches may still have to be billed.
         arrived = df.agg(F.max(epoch_millis("timestamp")).alias("seen_ms"), F.collect_set(
             batch_id_of("timestamp")).alias("open_batches")).first()
-        df = (self._first_copies(df) if self.unique else self._after_start(df)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.select("topic", "partition", "offset", "value", "timestamp")
+        if self.unique:
+            df = self._first_copies(df).persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            df = self._after_start(df)
         try:
             now = self._add(df, epoch_id)
         finally:
-            df.unpersist()
+            if self.unique:
+                df.unpersist()
         before = self._progress(spark, epoch_id - 1)
         seen = max([r.seen_ms for r in (arrived, *before) if r.seen_ms is not None], default=None)
         opened = set(arrived.open_batches).union(*(r.open_batches for r in before))
