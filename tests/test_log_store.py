@@ -13,7 +13,8 @@ from meterline.operators import replay as RP
 from meterline.plans import bills, records, streams
 from meterline.plans.common import table, usage_log
 from meterline.sinks.metrics import deliver_once
-from meterline.sources.log_store import read_stored_ranges
+from meterline.sources.log_store import read_stored_ranges, write_log_store
+from meterline.streaming.capped import CappedReader
 from tests.compare import assert_same_rows
 
 
@@ -125,3 +126,13 @@ def _plan_nodes(df):
         found.append({keys.apply(i): metrics.apply(keys.apply(i)).value() for i in range(keys.size())})
         stack += [node.children().apply(i) for i in range(node.children().size())]
     return found
+
+
+def test_capped_reads_keep_the_index_until_it_changes(spark, odd, tmp_path):
+    log, path = usage_log(spark, odd), str(tmp_path / "store")
+    write_log_store(log.where("partition = 0"), path)
+    reader = CappedReader({"path": path, "checkpoint": str(tmp_path / "checkpoint")})
+    first = reader._index()
+    assert reader._index() is first
+    write_log_store(log.where("partition = 1"), path)
+    assert {p for _, p in reader._index()} == {"0", "1"}
