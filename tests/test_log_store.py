@@ -136,3 +136,14 @@ def test_capped_reads_keep_the_index_until_it_changes(spark, odd, tmp_path):
     assert reader._index() is first
     write_log_store(log.where("partition = 1"), path)
     assert {p for _, p in reader._index()} == {"0", "1"}
+
+
+def test_requested_records_are_shuffled_once_for_all_requests(spark, odd):
+    log = usage_log(spark, odd)
+    one = [(1, "media.usage", 1, 0, None)]
+    kind = "request_id long, topic string, partition int, from_offset long, until_offset long"
+    many = spark.createDataFrame([(i, *one[0][1:]) for i in range(50)] + one, kind)
+    records = RP.requested_records(log, many)
+    distinct = log.where("topic = 'media.usage' AND partition = 1").select("offset").distinct().count()
+    assert records.count() == distinct
+    assert RP.read_ranges(log, many).count() == 50 * distinct
