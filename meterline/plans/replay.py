@@ -31,9 +31,9 @@ def replay_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = table(spark, data_dir, "replay_requests")
     validation = RP.validate_requests(requests, table(spark, data_dir, "log_bounds"))
     served = RP.served_ranges(requests, validation)
-    records = RP.read_ranges(usage_log(spark, data_dir), served)
-    parsed = U.parse_usage_records(records, keep=("request_id",))
-    totals = U.usage_totals(parsed, "request_id", "usage_key")
+    # A record is parsed once, however many requests ask for it.
+    parsed = U.parse_usage_records(RP.requested_records(usage_log(spark, data_dir), served))
+    totals = U.usage_totals(RP.per_request(parsed, served), "request_id", "usage_key")
     return totals.select(
         "request_id", "usage_key",
         F.substring_index("usage_key", "|", 1).alias("app_id"),
