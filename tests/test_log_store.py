@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -12,6 +13,7 @@ from meterline.operators import metrics as M
 from meterline.operators import replay as RP
 from meterline.plans import bills, records, streams
 from meterline.plans.common import table, usage_log
+from meterline.schemas import LOG_SCHEMA
 from meterline.sinks.metrics import deliver_once
 from meterline.sources.log_store import read_stored_ranges, write_log_store
 from meterline.streaming.capped import CappedReader
@@ -128,22 +130,31 @@ def _plan_nodes(df):
     return found
 
 
-def test_capped_reads_keep_the_index_until_it_changes(spark, odd, tmp_path):
-    log, path = usage_log(spark, odd), str(tmp_path / "store")
-    write_log_store(log.where("partition = 0"), path)
+@pytest.fixture(scope="module")
+def made_log(spark):
+    """Made-up records for the test: two partitions of 30 offsets, each landed twice."""
+    at = dt.datetime(2026, 3, 2)
+    rows = [("media.usage", p, o, b"k", b"v%d" % o, at, None) for p in (0, 1) for o in range(30)]
+    return spark.createDataFrame(rows * 2, LOG_SCHEMA)
+
+
+def test_capped_reads_keep_the_index_until_it_changes(made_log, tmp_path):
+    path = str(tmp_path / "store")
+    write_log_store(made_log.where("partition = 0"), path)
     reader = CappedReader({"path": path, "checkpoint": str(tmp_path / "checkpoint")})
     first = reader._index()
     assert reader._index() is first
-    write_log_store(log.where("partition = 1"), path)
+    write_log_store(made_log.where("partition = 1"), path)
     assert {p for _, p in reader._index()} == {"0", "1"}
 
 
-def test_requested_records_are_shuffled_once_for_all_requests(spark, odd):
-    log = usage_log(spark, odd)
-    one = [(1, "media.usage", 1, 0, None)]
-    kind = "request_id long, topic string, partition int, from_offset long, until_offset long"
-    many = spark.createDataFrame([(i, *one[0][1:]) for i in range(50)] + one, kind)
-    records = RP.requested_records(log, many)
-    distinct = log.where("topic = 'media.usage' AND partition = 1").select("offset").distinct().count()
-    assert records.count() == distinct
-    assert RP.read_ranges(log, many).count() == 50 * distinct
+def test_requested_records_are_shuffled_once_for_all_requests(spark, made_log):
+    ranges = [(i, "media.usage", 1, 10, None) for i in range(50)]
+    # The last request asks for overlapping ranges, which give each record once.
+    ranges += [(50, "media.usage", 1, 5, 15), (50, "media.usage", 1, 12, 20)]
+    asked = spark.createDataFrame(ranges, "request_id long, topic string, partition int, "
+                                          "from_offset long, until_offset long")
+    assert RP.requested_records(made_log, asked).count() == 25
+    got = RP.read_ranges(made_log, asked).select("request_id", "offset").collect()
+    assert sorted(map(tuple, got)) == [(i, o) for i in range(50) for o in range(10, 30)] + [
+        (50, o) for o in range(5, 20)]
