@@ -29,6 +29,10 @@ from meterline.functions.usage import (
     event_millis_of,
 )
 
+USAGE_SOURCE = ("topic", "partition", "offset", "value", "timestamp")
+"""Columns of the log that billing reads.  A stream must be cut down to them before its
+micro-batches are taken: what a micro-batch holds is read anew, in full, by each use of it."""
+
 MARKER = "mstag"
 """Substring a usage record must contain before it is parsed."""
 BILLABLE_TAG = "STAT"

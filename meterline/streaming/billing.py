@@ -119,16 +119,18 @@ class BillingWriter:
         self._open(spark)
         # Of all records: run again after a stop, a micro-batch finds its own offsets taken, but
         # its batches may still have to be billed.
-        arrived = df.agg(F.max(epoch_millis("timestamp")).alias("seen_ms"), F.collect_set(
-            batch_id_of("timestamp")).alias("open_batches")).first()
-        df = df.select("topic", "partition", "offset", "value", "timestamp")
-        if self.unique:
-            df = self._first_copies(df).persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            df = self._after_start(df)
+        ends = self._ends(df).persist(StorageLevel.MEMORY_AND_DISK)
+        arrived = ends.agg(F.max("seen_ms").alias("seen_ms"),
+                           F.collect_set("batch_id").alias("open_batches")).first()
         try:
-            now = self._add(df, epoch_id)
+            if self.unique:
+                df = self._first_copies(df).persist(StorageLevel.MEMORY_AND_DISK)
+                now = self._add(df, self._ends(df), epoch_id)
+            else:
+                # A greatest offset is past the start just when any record of its group is.
+                now = self._add(self._after_start(df), self._after_start(ends), epoch_id)
         finally:
+            ends.unpersist()
             if self.unique:
                 df.unpersist()
         before = self._progress(spark, epoch_id - 1)
@@ -158,6 +160,12 @@ class BillingWriter:
                             .agg(F.max("processed_offset").alias("taken")).coalesce(1), start)
         self.start = spark.read.parquet(start)
 
+    @staticmethod
+    def _ends(df: DataFrame) -> DataFrame:
+        """Greatest offset and arrival time per arrival batch and log partition."""
+        return df.groupBy(batch_id_of("timestamp").alias("batch_id"), "topic", "partition").agg(
+            F.max("offset").alias("offset"), F.max(epoch_millis("timestamp")).alias("seen_ms"))
+
     def _after_start(self, df: DataFrame) -> DataFrame:
         """The records that earlier queries have not taken.  One row per log partition meets
         them, so it goes to all tasks."""
@@ -176,16 +184,12 @@ class BillingWriter:
                        ["bucket", "topic", "partition"], "left") \
             .where(~F.expr(_TAKEN)).drop("bucket", "bits")
 
-    def _add(self, df: DataFrame, epoch_id: int) -> Row:
+    def _add(self, df: DataFrame, ends: DataFrame, epoch_id: int) -> Row:
         """Add a micro-batch to the totals; returns what it held."""
-        def shaped(rows: DataFrame) -> DataFrame:
-            return rows.sparkSession.createDataFrame([], TOTALS_SCHEMA).unionByName(
-                rows.withColumn("hour", F.expr(_HOUR)), allowMissingColumns=True)
-
         usage = U.usage_totals(U.parse_usage_records(df), "batch_id", "usage_key")
-        offsets = df.groupBy(batch_id_of("timestamp").alias("batch_id"), "topic", "partition") \
-            .agg(F.max("offset").alias("processed_offset"))
-        change = shaped(usage).unionByName(shaped(offsets)).persist(StorageLevel.MEMORY_AND_DISK)
+        offsets = ends.drop("seen_ms").withColumnRenamed("offset", "processed_offset")
+        change = usage.unionByName(offsets, allowMissingColumns=True) \
+            .withColumn("hour", F.expr(_HOUR)).persist(StorageLevel.MEMORY_AND_DISK)
         changes = {"totals": change}
         if self.unique:
             changes["landed"] = df.groupBy(
@@ -254,7 +258,7 @@ def run_billing_stream(spark: SparkSession, stream: DataFrame, target: str,
     """
     writer = BillingWriter(target, checkpoint, consumer, allowance_ms, after_bills, unique,
                            connect)
-    builder = (stream.writeStream.foreachBatch(writer)
+    builder = (stream.select(*U.USAGE_SOURCE).writeStream.foreachBatch(writer)
                .option("checkpointLocation", checkpoint))
     if once:
         query = builder.trigger(availableNow=True).start()

@@ -12,6 +12,7 @@ from meterline.operators import usage as U
 from meterline.plans import streams
 from meterline.schemas import LOG_SCHEMA
 from meterline.streaming import rollups as R
+from meterline.streaming.billing import BillingWriter
 from meterline.sinks import tables as T
 from tests.compare import assert_same_rows
 
@@ -205,3 +206,13 @@ def test_interrupted_merges_are_finished_once(spark, scratch, monkeypatch):
     tables.add("q", 1, {"rollup": change.limit(1)})
     tables.add("q", 1, {"rollup": change.limit(1)})
     assert {r.app_id: r.main_records for r in tables.read("rollup").collect()} == {"a": 2, "b": 1}
+
+
+def test_micro_batches_hold_only_what_billing_reads(spark, landed, scratch, monkeypatch):
+    taken = []
+    add = BillingWriter.__call__
+    monkeypatch.setattr(BillingWriter, "__call__",
+                        lambda self, df, epoch: taken.append(df.columns) or add(self, df, epoch))
+    streams.billing_stream_job(spark, landed, pattern="part-*.parquet", files_per_trigger=4,
+                               target=f"{scratch}/bills")
+    assert taken == [["topic", "partition", "offset", "value", "timestamp"]]
