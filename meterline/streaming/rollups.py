@@ -30,8 +30,8 @@ def run_rollup(spark: SparkSession, stream: DataFrame, rule: MergeRule,
                once: bool = True, processing_time: str = "300 seconds"):
     """Keep the table ``rollup`` under ``target`` equal to ``roll_up`` of all records read.
 
-    ``roll_up`` gives the columns of ``rule`` for the records of a micro-batch.  With ``once``
-    the query reads what is available and ends.
+    ``roll_up`` gives the columns of ``rule`` for the usage records of a micro-batch.  With
+    ``once`` the query reads what is available and ends.
     """
     tables: list[MergedTables] = []
 
@@ -44,7 +44,8 @@ def run_rollup(spark: SparkSession, stream: DataFrame, rule: MergeRule,
         finally:
             change.unpersist()
 
-    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = (stream.select(*U.USAGE_SOURCE).writeStream.foreachBatch(add)
+              .option("checkpointLocation", checkpoint))
     if once:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -215,4 +215,8 @@ def test_micro_batches_hold_only_what_billing_reads(spark, landed, scratch, monk
                         lambda self, df, epoch: taken.append(df.columns) or add(self, df, epoch))
     streams.billing_stream_job(spark, landed, pattern="part-*.parquet", files_per_trigger=4,
                                target=f"{scratch}/bills")
-    assert taken == [["topic", "partition", "offset", "value", "timestamp"]]
+    monkeypatch.setattr(R, "window_usage", lambda df, usage=R.window_usage:
+                        taken.append(df.columns) or usage(df))
+    streams.corrected_window_bills_stream(spark, landed, pattern="part-*.parquet",
+                                          files_per_trigger=4, target=f"{scratch}/windows")
+    assert taken == [["topic", "partition", "offset", "value", "timestamp"]] * 2
