@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from meterline.schemas import BILL_SCHEMA, LEDGER_SCHEMA
 
+LEDGER_WRITERS = 16
+
 
 def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Replace the partitions ``by`` present in ``df``; leave the others.
@@ -54,9 +56,14 @@ def read_bills(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ledger(commits: DataFrame, path: str) -> None:
-    """Record ledger commits, keyed by consumer and batch: replay-safe."""
-    overwrite_partitions(commits.select(*LEDGER_SCHEMA.fieldNames()), path,
-                         "consumer", "batch_id")
+    """Record ledger commits, keyed by consumer and batch: replay-safe.
+
+    A batch has few commits, but a file of its own; what takes time is the number of files, so
+    they are dealt out to ``LEDGER_WRITERS`` tasks whatever their size.
+    """
+    write_partitions(commits.select(*LEDGER_SCHEMA.fieldNames())
+                     .repartition(LEDGER_WRITERS, "consumer", "batch_id"),
+                     path, "consumer", "batch_id")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

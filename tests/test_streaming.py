@@ -220,3 +220,13 @@ def test_micro_batches_hold_only_what_billing_reads(spark, landed, scratch, monk
     streams.corrected_window_bills_stream(spark, landed, pattern="part-*.parquet",
                                           files_per_trigger=4, target=f"{scratch}/windows")
     assert taken == [["topic", "partition", "offset", "value", "timestamp"]] * 2
+
+
+def test_ledger_files_are_written_by_several_tasks(spark, scratch):
+    commits = spark.range(40).selectExpr("'c' consumer", "'t' topic", "0 partition",
+                                         "id processed_offset", "id batch_id",
+                                         "current_timestamp() committed_at")
+    T.write_ledger(commits, scratch)
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(scratch).inputFiles()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 4
+    assert T.read_ledger(spark, scratch).count() == 40
