@@ -61,12 +61,8 @@ JSON_OPTIONS = {
 # A JSON string literal, with possessive loops so long texts do not recurse.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SPACE = " \t\n\r"
-
-
-def _occurs_once(text: Column, ch: str) -> Column:
-    """True when ``ch`` occurs exactly once in ``text``."""
-    first = F.instr(text, ch)
-    return (first > 0) & (F.call_function("locate", F.lit(ch), text, first + 1) == 0)
+# A text with one pair of braces that ends with it.
+_ONE_PAIR = r"^[^{}]*+\{[^{}]*+\}[ \t\n\r]*+\z"
 
 
 def single_object_end(text: Column) -> Column:
@@ -74,11 +70,10 @@ def single_object_end(text: Column) -> Column:
 
     ``from_json`` reads the first value of a text and ignores what trails
     it.  With one ``{`` and one ``}`` in the text, ending in ``}`` settles
-    it.  Otherwise string literals are removed, the brackets that remain are
+    it, as one regular expression tells.  Otherwise string literals are removed, the brackets that remain are
     walked, and the nesting depth may return to zero only at the last one.
     """
     tail_ok = F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}"))
-    simple = _occurs_once(text, "{") & _occurs_once(text, "}")
     brackets = F.regexp_replace(
         F.regexp_replace(text, _JSON_STRING, ""), r"[^\[\]{}]", "")
     chars = F.split(brackets, "")
@@ -97,7 +92,7 @@ def single_object_end(text: Column) -> Column:
         step,
         lambda acc: ~acc["early"])
     # Not "or": both of its sides may be computed ahead for every record.
-    return tail_ok & F.when(simple, True).otherwise(walked)
+    return F.when(text.rlike(_ONE_PAIR), True).when(~tail_ok, False).otherwise(walked)
 
 
 def written_number(value: Column, name: str, text: Column) -> Column:

@@ -36,3 +36,14 @@ def test_record_reports_stay_in_the_jvm(spark, sf001):
         plan = _plan(df)
         assert "Python" not in plan
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_object_end_is_one_pattern_for_plain_records(spark):
+    """Made-up texts for the test; searching each for single braces took a fifth of the parsing."""
+    whole = {'{"a": 1}': True, ' {"a": "x"} \t\r\n': True, '{"a": {"b": [1]}}': True, '{"a": "}{"}': True,
+             '{"a": 1} x': False, '{"a": 1}{"b": 2}': False, '{"a": 1} {': False, '{"a": 1}\f': False,
+             '{"a": {"b": 1}} x': False, '{"a": {}} {}': False, "}{": False, "": False, None: None}
+    texts = spark.createDataFrame([(t,) for t in whole], "text string")
+    ends = texts.select("text", U.single_object_end(texts.text).alias("whole"))
+    assert dict(map(tuple, ends.collect())) == whole
+    assert "instr(" not in _plan(ends) and "locate(" not in _plan(ends)
