metric_outbox_job: compute the points due once, not for every wave

Symptom: a run that found receipts parsed the whole log again for each of its nine waves.
Evidence: the job read 15.1 million rows for a log of 1.5 million; each append to the receipts emptied the cache of the points, since these had been compared with that table.
Fix: all payloads due are built in one go and written aside by wave; each wave then reads and sends its own. Payloads and waves are the same as before.
Effect: at 1 GB of input CPU 3773 -> 1174 s, shuffle 10.31 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 13.79 -> 3.21 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 201 -> 286 MB; at 6 GB of input CPU 19901 -> 4479 s, shuffle 61.85 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 82.84 -> 19.57 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 4278 -> 1067 s, shuffle 10.31 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 13.73 -> 3.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 201 -> 286 MB.

@@ -30,25 +30,27 @@ def in_seconds(points: DataFrame) -> DataFrame:
 
 
 def push_payloads(points: DataFrame, max_points: int = 500,
-                  batch_length: int = 300_000) -> DataFrame:
+                  batch_length: int = 300_000, apart: tuple[str, ...] = ()) -> DataFrame:
     """JSON array payloads of at most about ``max_points`` points each.
 
     A batch's points are spread over ceil(n / max_points) hash buckets of
     their tags, so payloads stay small however many keys a batch has, and
     every point lands in exactly one payload.  ``batch_length`` is in the unit
-    of the points' timestamps.
+    of the points' timestamps.  Points that differ in the columns ``apart`` never
+    share a payload; these columns come out with it.
     """
+    group = ["batch_id", *apart]
     with_batch = points.withColumn(
         "batch_id", (F.col("timestamp") / batch_length - 1).cast("bigint"))
-    sizes = with_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    bucketed = with_batch.join(sizes, "batch_id").withColumn(
+    sizes = with_batch.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = with_batch.join(sizes, group).withColumn(
         "_bucket", F.pmod(F.xxhash64("tags"),
                           F.ceil(F.col("_n") / F.lit(max_points))))
     point = F.struct("endpoint", "metric", "timestamp", "step", "value",
                      "counterType", "tags")
-    return (bucketed.groupBy("batch_id", "_bucket")
+    return (bucketed.groupBy(*group, "_bucket")
             .agg(F.to_json(F.sort_array(F.collect_list(point))).alias("payload"))
-            .select("batch_id", "payload"))
+            .select(*group, "payload"))
 
 
 def _inside(payloads: DataFrame) -> DataFrame:

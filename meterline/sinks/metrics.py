@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.metrics import payload_points, push_payloads
+from meterline.session import run_dir
 from meterline.sinks.tables import table_exists
 
 Transport = Callable[[str], bool]
@@ -46,6 +47,10 @@ def deliver_once(points: DataFrame, receipts: str, connect: Callable[[], Transpo
     to the table ``receipts`` (``batch_id``, ``payload``).  A run that stops, by a failure or after
     ``most_waves``, is thus continued by the next, and only the payloads of a wave that was cut off
     can reach the endpoint again.  A point whose value has changed is sent like a new one.
+
+    All payloads due are first written to a new folder under the shared one, and each wave reads
+    its own from there.  A cache would not do: every append to ``receipts`` empties the caches of
+    what was read from that table, and the points would be computed anew for each wave.
     """
     spark = points.sparkSession
     if table_exists(spark, receipts):
@@ -57,14 +62,18 @@ def deliver_once(points: DataFrame, receipts: str, connect: Callable[[], Transpo
         if first is None:
             return 0
         is_first = (F.col("timestamp") == first.timestamp) & (F.col("tags") == first.tags)
-        wave = F.pmod(F.xxhash64("tags"), F.lit(waves))
-        due = [is_first, *(~is_first & (wave == k) for k in range(waves))][:most_waves]
-        for chosen in due:
-            payloads = push_payloads(points.where(chosen), batch_length=batch_length)
-            store_payloads(deliver_payloads(payloads, connect), receipts)
-        return len(due)
+        wave = F.when(is_first, 0).when(~is_first, F.pmod(F.xxhash64("tags"), F.lit(waves)) + 1)
+        due = range(waves + 1)[:most_waves]
+        chosen = points.withColumn("wave", wave.cast("int")).where(F.col("wave") < len(due))
+        aside = run_dir(spark, "metric-waves")
+        push_payloads(chosen, batch_length=batch_length, apart=("wave",)) \
+            .write.partitionBy("wave").parquet(aside)
     finally:
         points.unpersist()
+    payloads = spark.read.schema("batch_id bigint, payload string, wave int").parquet(aside)
+    for k in due:
+        store_payloads(deliver_payloads(payloads.where(F.col("wave") == k), connect), receipts)
+    return len(due)
 
 
 def store_payloads(payloads: DataFrame, path: str) -> None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.operators import bills as B
 from meterline.operators import metrics as M
@@ -96,6 +98,35 @@ def test_outbox_sends_what_has_no_receipt(spark, scratch):
     assert spark.read.parquet(f"{scratch}/two").count() == 2
 
 
+def test_outbox_computes_its_points_once(spark, scratch):
+    """Also when there are receipts and each wave adds to them.  Some points come twice, one has
+    no tags."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(tags):
+        computed.add(1)
+        return tags
+
+    rows = [("a", "hd", 600 + 300 * (i % 2), 300, i, "GAUGE", f"roomId={i % 50}") for i in range(60)]
+    rows += [*rows[:5], ("a", "hd", 1200, 300, 1, "GAUGE", None)]
+    points = spark.createDataFrame(rows, (
+        "endpoint string, metric string, timestamp long, step int, value long, counterType string, "
+        "tags string")).withColumn("tags", counted.asNondeterministic()("tags"))
+    receipts = f"{scratch}/receipts"
+
+    def connect():
+        return lambda payload: True
+
+    assert deliver_once(points, receipts, connect, most_waves=3, batch_length=300) == 3
+    assert 1 < M.point_deliveries(spark.read.parquet(receipts)).count() < 60
+    computed.value = 0
+    assert deliver_once(points, receipts, connect, batch_length=300) == 9
+    assert computed.value == len(rows)
+    assert_same_rows(M.point_deliveries(spark.read.parquet(receipts)).collect(),
+                     [(*r, n) for r, n in Counter(rows).items()])
+
+
 def test_bill_store_numbers_bills_for_good(spark, odd, scratch):
     first = bills.bill_store_load(spark, odd, f"{scratch}/bills")
     again = bills.bill_store_load(spark, odd, f"{scratch}/bills")
