@@ -117,22 +117,25 @@ class BillingWriter:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         self._open(spark)
-        # Of all records: run again after a stop, a micro-batch finds its own offsets taken, but
-        # its batches may still have to be billed.
-        ends = self._ends(df).persist(StorageLevel.MEMORY_AND_DISK)
-        arrived = ends.agg(F.max("seen_ms").alias("seen_ms"),
-                           F.collect_set("batch_id").alias("open_batches")).first()
+        # What arrived is taken from all records: run again after a stop, a micro-batch finds its
+        # own offsets taken, but its batches may still have to be billed.
+        if self.unique:
+            arrived = df.agg(
+                F.max(epoch_millis("timestamp")).alias("seen_ms"),
+                F.collect_set(batch_id_of("timestamp")).alias("open_batches"),
+                F.collect_set(F.bitmap_bucket_number("offset")).alias("buckets")).first()
+            kept = df = self._first_copies(df, arrived.buckets).persist(StorageLevel.MEMORY_AND_DISK)
+            ends = self._ends(df)
+        else:
+            kept = ends = self._ends(df).persist(StorageLevel.MEMORY_AND_DISK)
+            arrived = ends.agg(F.max("seen_ms").alias("seen_ms"),
+                               F.collect_set("batch_id").alias("open_batches")).first()
+            # A greatest offset is past the start just when any record of its group is.
+            df, ends = self._after_start(df), self._after_start(ends)
         try:
-            if self.unique:
-                df = self._first_copies(df).persist(StorageLevel.MEMORY_AND_DISK)
-                now = self._add(df, self._ends(df), epoch_id)
-            else:
-                # A greatest offset is past the start just when any record of its group is.
-                now = self._add(self._after_start(df), self._after_start(ends), epoch_id)
+            now = self._add(df, ends, epoch_id)
         finally:
-            ends.unpersist()
-            if self.unique:
-                df.unpersist()
+            kept.unpersist()
         before = self._progress(spark, epoch_id - 1)
         seen = max([r.seen_ms for r in (arrived, *before) if r.seen_ms is not None], default=None)
         opened = set(arrived.open_batches).union(*(r.open_batches for r in before))
@@ -172,15 +175,15 @@ class BillingWriter:
         return df.join(F.broadcast(self.start), ["topic", "partition"], "left") \
             .where("taken IS NULL OR offset > taken").drop("taken")
 
-    def _first_copies(self, df: DataFrame) -> DataFrame:
-        """The records whose offsets were never taken, one copy of each."""
+    def _first_copies(self, df: DataFrame, buckets: list[int]) -> DataFrame:
+        """The records whose offsets were never taken, one copy of each.  ``buckets`` are those of
+        their offsets."""
         df = df.dropDuplicates(["topic", "partition", "offset"])
         landed = self.tables.read("landed", "bucket bigint, topic string, partition int, bits binary")
         if landed is None:
             return df
         df = df.withColumn("bucket", F.bitmap_bucket_number("offset"))
-        touched = [r[0] for r in df.select("bucket").distinct().collect()]
-        return df.join(landed.where(F.col("bucket").isin(touched)),
+        return df.join(landed.where(F.col("bucket").isin(buckets)),
                        ["bucket", "topic", "partition"], "left") \
             .where(~F.expr(_TAKEN)).drop("bucket", "bits")
 
@@ -194,7 +197,8 @@ class BillingWriter:
         if self.unique:
             changes["landed"] = df.groupBy(
                 F.bitmap_bucket_number("offset").alias("bucket"), "topic", "partition") \
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits")) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             found = change.agg(
                 F.count("usage_key").alias("usage_partials"),
@@ -202,7 +206,8 @@ class BillingWriter:
                 F.coalesce(F.sum("count"), F.lit(0)).alias("billed_records")).first()
             self.tables.add(self.query, epoch_id, changes)
         finally:
-            change.unpersist()
+            for kept in changes.values():
+                kept.unpersist()
         return found
 
     def _progress(self, spark: SparkSession, epoch_id: int) -> list[Row]:

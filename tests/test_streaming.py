@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.operators import reports as P
 from meterline.operators import usage as U
@@ -165,6 +167,39 @@ def test_each_offset_is_billed_once(spark, scratch):
     assert_same_rows(got, _batch_bills(spark, _land(spark, f"{scratch}/once", rows)), "once")
 
 
+def _counted(spark, kind):
+    """A function that gives back its argument, and the number of times it did."""
+    count = spark.sparkContext.accumulator(0)
+
+    def same(value):
+        count.add(1)
+        return value
+
+    return F.udf(same, kind).asNondeterministic(), count
+
+
+def test_unique_billing_reads_a_micro_batch_twice(spark, scratch):
+    """Once to see what arrived, once to take it.  The made-up records come again, one has no
+    offset, one no value."""
+    os.mkdir(f"{scratch}/checkpoint")
+    with open(f"{scratch}/checkpoint/metadata", "w") as file:
+        file.write('{"id": "q"}')
+    writer = BillingWriter(f"{scratch}/out", f"{scratch}/checkpoint", unique=True)
+    counted, count = _counted(spark, "long")
+    rows = _rows(0, 80)
+    odd = [("media.usage", 0, None, b"k", _record(3), T0, None),
+           ("media.usage", 0, 90_000, b"k", None, T0, None)]
+    for epoch, taken in enumerate(([*rows[:50], *rows[:9]], [*rows[20:], *odd, *odd])):
+        count.value = 0
+        writer(spark.createDataFrame(taken, LOG_SCHEMA).select(*U.USAGE_SOURCE)
+               .withColumn("offset", counted("offset")), epoch)
+        assert count.value == 2 * len(taken)
+    writer.flush(spark, 1)
+    once = spark.createDataFrame([*rows, *odd], LOG_SCHEMA)
+    assert_same_rows(T.read_bills(spark, f"{scratch}/out/bills").collect(),
+                     U.batch_bills(U.parse_usage_records(once)).collect(), "once")
+
+
 def test_late_records_correct_windows(spark, landed, scratch):
     log = spark.read.schema(LOG_SCHEMA).parquet(landed)
     late = _land(spark, f"{scratch}/log", sorted(log.collect(), key=lambda r: -r.offset % 7), 3)
