@@ -227,20 +227,24 @@ class BillingWriter:
             return
         totals = self.tables.read("totals", TOTALS_SCHEMA) \
             .where(F.col("hour").isin(sorted({b * BATCH_MS // 3_600_000 for b in batches}))
-                   & F.col("batch_id").isin(sorted(batches)))
-        bills = U.bills_from_totals(totals.where("usage_key IS NOT NULL"))
-        T.write_bills(bills, self.path("bills"))
-        points = M.metric_points(bills)
-        if self.connect:
-            deliver_once(points, self.path("metrics"), self.connect)
-        else:
-            store_payloads(M.push_payloads(points), self.path("metrics"))
-        if self.after_bills is not None:
-            self.after_bills(epoch_id)
-        commits = totals.where("usage_key IS NULL").select(
-            F.lit(self.consumer).alias("consumer"), "topic", "partition", "processed_offset",
-            "batch_id", F.current_timestamp().alias("committed_at"))
-        T.write_ledger(commits, self.path("ledger"))
+                   & F.col("batch_id").isin(sorted(batches))) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bills = U.bills_from_totals(totals.where("usage_key IS NOT NULL"))
+            T.write_bills(bills, self.path("bills"))
+            points = M.metric_points(bills)
+            if self.connect:
+                deliver_once(points, self.path("metrics"), self.connect)
+            else:
+                store_payloads(M.push_payloads(points), self.path("metrics"))
+            if self.after_bills is not None:
+                self.after_bills(epoch_id)
+            commits = totals.where("usage_key IS NULL").select(
+                F.lit(self.consumer).alias("consumer"), "topic", "partition", "processed_offset",
+                "batch_id", F.current_timestamp().alias("committed_at"))
+            T.write_ledger(commits, self.path("ledger"))
+        finally:
+            totals.unpersist()
 
     def flush(self, spark: SparkSession, epoch_id: int) -> None:
         """Bill every batch still open after ``epoch_id``: the input is exhausted."""

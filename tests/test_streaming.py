@@ -178,13 +178,34 @@ def _counted(spark, kind):
     return F.udf(same, kind).asNondeterministic(), count
 
 
-def test_unique_billing_reads_a_micro_batch_twice(spark, scratch):
-    """Once to see what arrived, once to take it.  The made-up records come again, one has no
-    offset, one no value."""
+def _writer(scratch, **how):
     os.mkdir(f"{scratch}/checkpoint")
     with open(f"{scratch}/checkpoint/metadata", "w") as file:
         file.write('{"id": "q"}')
-    writer = BillingWriter(f"{scratch}/out", f"{scratch}/checkpoint", unique=True)
+    return BillingWriter(f"{scratch}/out", f"{scratch}/checkpoint", **how)
+
+
+def test_stored_totals_are_read_once_to_bill(spark, scratch, monkeypatch):
+    """For bills, metric points and ledger together.  Some made-up records have no value."""
+    writer = _writer(scratch)
+    rows = [*_rows(0, 60), ("media.usage", 0, 60, None, None, T0 + dt.timedelta(hours=1), None)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    writer(log.select(*U.USAGE_SOURCE), 0)
+    counted, count = _counted(spark, "long")
+    read = writer.tables.read
+    monkeypatch.setattr(writer.tables, "read", lambda *a: read(*a).withColumn(
+        "batch_id", counted("batch_id")))
+    writer.flush(spark, 0)
+    assert count.value == read("totals").count()
+    assert_same_rows(T.read_bills(spark, f"{scratch}/out/bills").collect(),
+                     U.batch_bills(U.parse_usage_records(log)).collect(), "bills")
+    assert T.read_ledger(spark, f"{scratch}/out/ledger").agg(F.max("processed_offset")).first()[0] == 60
+
+
+def test_unique_billing_reads_a_micro_batch_twice(spark, scratch):
+    """Once to see what arrived, once to take it.  The made-up records come again, one has no
+    offset, one no value."""
+    writer = _writer(scratch, unique=True)
     counted, count = _counted(spark, "long")
     rows = _rows(0, 80)
     odd = [("media.usage", 0, None, b"k", _record(3), T0, None),
